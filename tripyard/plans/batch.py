@@ -132,3 +132,99 @@ def zone_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups, dropoffs and active dates per zone, zones without trips included."""
     m = TripModel(spark, tables_dir)
     return reports.zone_activity(m.fact, m.dim_zone)
+
+
+def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct directed routes per month."""
+    from tripyard.operators import sketches
+
+    return sketches.approx_distinct_routes(TripModel(spark, tables_dir).fact)
+
+
+def fare_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per pickup date."""
+    from tripyard.operators import sketches
+
+    return sketches.fare_quantiles_daily(TripModel(spark, tables_dir).fact)
+
+
+def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes with at least one percent of their month's trips."""
+    from tripyard.operators import sketches
+
+    return sketches.heavy_hitter_routes(TripModel(spark, tables_dir).fact)
+
+
+def sampled_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trips and revenue estimated from a one-percent hash sample of the fact."""
+    from tripyard.operators import sketches
+
+    return sketches.sampled_daily_metrics(TripModel(spark, tables_dir).fact)
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones ranked by weighted PageRank of the trip graph."""
+    from tripyard.operators import graph
+
+    return graph.zone_flow_rank(TripModel(spark, tables_dir).fact)
+
+
+def zone_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the undirected trip graph."""
+    from tripyard.operators import graph
+
+    m = TripModel(spark, tables_dir)
+    return graph.zone_reachability(m.fact, m.dim_zone)
+
+
+def _model_dir(spark: SparkSession, name: str) -> str:
+    from tripyard.session import new_work_dir
+
+    return new_work_dir(spark, name)
+
+
+def fare_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the fare model on trips before April 2024, save it, predict April fares."""
+    from tripyard.operators import models
+
+    fact = TripModel(spark, tables_dir).persist_fact()
+    train, test = models.split_by_date(fact)
+    model = models.fit_fare_model(train)
+    model.write().overwrite().save(_model_dir(spark, "fare_model"))
+    return models.fare_predictions(model, test)
+
+
+def duration_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the duration model on trips before April 2024, save it, predict April durations."""
+    from tripyard.operators import models
+
+    fact = TripModel(spark, tables_dir).persist_fact()
+    train, test = models.split_by_date(fact)
+    model = models.fit_duration_model(train)
+    model.write().overwrite().save(_model_dir(spark, "duration_model"))
+    return models.duration_predictions(model, test)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trip forecast for April 2024 from the January-March daily report."""
+    import datetime as dt
+
+    from tripyard.operators import models
+
+    daily = TripModel(spark, tables_dir).daily_metrics()
+    return models.forecast_daily_trips(daily, dt.date(2024, 1, 1), dt.date(2024, 3, 31),
+                                       dt.date(2024, 4, 1), dt.date(2024, 4, 30))
+
+
+def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup zones clustered by the shape of their hourly demand."""
+    from tripyard.operators import models
+
+    return models.zone_demand_clusters(TripModel(spark, tables_dir).fact)
+
+
+def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips scored by how unusual their fare is for the trip."""
+    from tripyard.operators import models
+
+    return models.fare_anomaly_scores(TripModel(spark, tables_dir).persist_fact())
