@@ -61,11 +61,12 @@ def stage_trips_with_ingestion(raw: DataFrame) -> DataFrame:
                       F.col("ingested_at").cast("timestamp").alias("ingested_at"))
 
 
-def stage_trips_narrow(raw: DataFrame) -> DataFrame:
+def stage_trips_narrow(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The narrow staged form: ten raw columns plus pickup date, hour and elapsed duration.
 
     ``trip_duration_min`` is elapsed wall-clock seconds / 60 as a double and
-    ``pickup_hour`` an int; no row is dropped.
+    ``pickup_hour`` an int; no row is dropped. ``extra`` raw columns are
+    carried unchanged at the end.
     """
     typed = {dst: F.col(src).cast(t) for src, dst, t in STAGED_TRIP_COLUMNS if src in NARROW_RAW}
     pickup, dropoff = typed["pickup_ts"], typed["dropoff_ts"]
@@ -83,6 +84,7 @@ def stage_trips_narrow(raw: DataFrame) -> DataFrame:
         typed["total_amount"].alias("total_amount"),
         typed["payment_type"].alias("payment_type"),
         elapsed_minutes(pickup, dropoff).alias("trip_duration_min"),
+        *[F.col(c) for c in (extra or [])],
     )
 
 
