@@ -179,8 +179,12 @@ def restated_trips(staged: DataFrame) -> DataFrame:
     agg = staged.groupBy(*BUSINESS_KEY).agg(
         F.array_sort(F.collect_set("source_month")).alias("months"),
         F.count(F.lit(1)).alias("copies"),
-        F.max(F.struct("source_month", "tip_amount")).alias("_last"),
-        F.min(F.struct("source_month", "tip_amount")).alias("_first"))
+        # Within the latest file prefer the greatest non-NULL tip, within the
+        # earliest the smallest non-NULL tip (copies of one file rarely differ).
+        F.max(F.struct("source_month", F.col("tip_amount").isNotNull().alias("_has"),
+                       "tip_amount")).alias("_last"),
+        F.min(F.struct("source_month", F.col("tip_amount").isNull().alias("_none"),
+                       "tip_amount")).alias("_first"))
     return (agg.where(F.size("months") >= 2)
                .select(*BUSINESS_KEY, "months", "copies",
                        F.col("_last.source_month").alias("latest_month"),
