@@ -23,8 +23,16 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def wall_seconds(ts: ColumnOrName) -> Column:
-    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00.
+
+    Built from the value's own date and clock fields, so no time zone is ever
+    applied: a wall-clock time inside a spring-forward gap keeps its value in
+    any session time zone. A fraction of a second is dropped.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH.date())).cast("long")
+    return (days * F.lit(86400) + F.hour(ts).cast("long") * F.lit(3600)
+            + F.minute(ts).cast("long") * F.lit(60) + F.second(ts).cast("long"))
 
 
 def wall_minute_index(ts: ColumnOrName) -> Column:

@@ -47,9 +47,18 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
 
 
 def known_zone_ids(zones: DataFrame, id_col: str = "location_id") -> DataFrame:
-    """Distinct non-NULL zone ids, size-checked for broadcast; one column ``zone_key``."""
-    ids = zones.select(F.col(id_col).alias("zone_key")).where(F.col("zone_key").isNotNull()).distinct()
-    return bounded_broadcast(ids)
+    """Non-NULL zone ids of the lookup, one column ``zone_key`` (repeats possible).
+
+    Repeats are harmless on the build side of a semi join; lookups that must
+    not multiply rows take :func:`distinct_zone_ids`.
+    """
+    return bounded_broadcast(zones.select(F.col(id_col).alias("zone_key"))
+                                  .where(F.col("zone_key").isNotNull()))
+
+
+def distinct_zone_ids(zone_ids: DataFrame) -> DataFrame:
+    """One row per zone id."""
+    return zone_ids.distinct()
 
 
 def with_pickup_parts(df: DataFrame, hour_type: str = "long") -> DataFrame:
@@ -112,8 +121,9 @@ def keep_known_zones(df: DataFrame, zone_ids: DataFrame,
 def with_zone_flags(df: DataFrame, zone_ids: DataFrame,
                     pu_col: str = "pu_location_id", do_col: str = "do_location_id") -> DataFrame:
     """Add booleans ``_pu_known`` and ``_do_known`` (lookups against distinct ids)."""
-    pu = zone_ids.select(F.col("zone_key").alias("_pu_key"), F.lit(True).alias("_pu_known"))
-    do = zone_ids.select(F.col("zone_key").alias("_do_key"), F.lit(True).alias("_do_known"))
+    ids = distinct_zone_ids(zone_ids)
+    pu = ids.select(F.col("zone_key").alias("_pu_key"), F.lit(True).alias("_pu_known"))
+    do = ids.select(F.col("zone_key").alias("_do_key"), F.lit(True).alias("_do_known"))
     return (df.join(pu, F.col(pu_col) == F.col("_pu_key"), "left")
               .join(do, F.col(do_col) == F.col("_do_key"), "left")
               .withColumn("_pu_known", F.coalesce("_pu_known", F.lit(False)))
