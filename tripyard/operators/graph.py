@@ -29,7 +29,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 500, rounds_per_job: int = 10) -> DataFrame:
+             max_iter: int = 500, rounds_per_job: int = 15) -> DataFrame:
     """Weighted PageRank over ``(src, dst, weight)`` edges; returns ``(node, score)``.
 
     Each node passes ``damping`` of its score along its out-edges in
@@ -62,6 +62,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         prev = ranks
         for _ in range(rounds_per_job - 1):
             prev = one_round(prev)
+        # Both of the last two rounds are stored, so the convergence check
+        # reads them instead of recomputing the batch of rounds.
+        prev = prev.checkpoint()
         nxt = one_round(prev).checkpoint()
         done += rounds_per_job
         delta = (nxt.join(prev.withColumnRenamed("score", "_prev"), "node")

@@ -6,10 +6,32 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.operators import cleaning, reports
 from tripyard.plans.model import TripModel
-from tripyard.sources.sinks import publish_view
+from tripyard.session import new_work_dir
+from tripyard.sources.sinks import (
+    publish_view,
+    write_partitioned,
+    write_single_csv,
+    write_table,
+)
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str, partition_col: str | None = None,
+           csv: bool = False, order: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a fully rebuilt Parquet table (optionally date-partitioned, optionally
+    also as one CSV file) in a fresh work folder, and return the stored table."""
+    path = new_work_dir(spark, name)
+    if partition_col:
+        write_partitioned(df, path, partition_col)
+    else:
+        write_table(df, path)
+    out = spark.read.parquet(path).select(*df.columns)
+    if csv:
+        write_single_csv(out, path + "_csv")
+    return out.orderBy(*order) if order else out
 
 
 def staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,28 +46,33 @@ def staged_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned trips: boundary duration, validity filter, latest file per key, known zones."""
-    return TripModel(spark, tables_dir).silver
+    return stored(spark, TripModel(spark, tables_dir).silver, "silver_trips")
 
 
 def silver_trips_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Narrow cleaned trips: elapsed duration, one arbitrary row per key, known zones."""
-    return TripModel(spark, tables_dir).silver_elapsed
+    """Narrow cleaned trips: elapsed duration, one arbitrary row per key, known zones.
+
+    Written partitioned by pickup date, next to the staged zones (id, borough, zone).
+    """
+    m = TripModel(spark, tables_dir)
+    stored(spark, m.stg_zones.select("location_id", "borough", "zone"), "silver_zones")
+    return stored(spark, m.silver_elapsed, "silver_trips_elapsed", "pickup_date")
 
 
 def zone_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid deduplicated trips held back because a zone is NULL or unknown, with the reason."""
     m = TripModel(spark, tables_dir)
-    return cleaning.zone_quarantine(m.stg_trips, m.stg_zones)
+    return stored(spark, cleaning.zone_quarantine(m.stg_trips, m.stg_zones), "zone_quarantine")
 
 
 def dim_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone dimension (one row per lookup row)."""
-    return TripModel(spark, tables_dir).dim_zone
+    return stored(spark, TripModel(spark, tables_dir).dim_zone, "dim_zone")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date dimension over silver pickup dates."""
-    return TripModel(spark, tables_dir).dim_date
+    return stored(spark, TripModel(spark, tables_dir).dim_date, "dim_date", order=["date_day"])
 
 
 def dim_date_named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,27 +82,32 @@ def dim_date_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip fact with the hashed surrogate key, built in full."""
-    return TripModel(spark, tables_dir).fact
+    return stored(spark, TripModel(spark, tables_dir).fact, "fact_trip", "pickup_date")
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips, revenue and mean fare per mile over the fact."""
-    return TripModel(spark, tables_dir).daily_metrics()
+    return stored(spark, TripModel(spark, tables_dir).daily_metrics(), "daily_metrics",
+                  order=["pickup_date"])
 
 
 def daily_metrics_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report over the narrow silver trips."""
-    return reports.daily_metrics(TripModel(spark, tables_dir).silver_elapsed)
+    return stored(spark, reports.daily_metrics(TripModel(spark, tables_dir).silver_elapsed),
+                  "daily_metrics_elapsed", csv=True, order=["pickup_date"])
 
 
 def payment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card and cash share per month over the narrow silver trips."""
-    return reports.payment_share(TripModel(spark, tables_dir).silver_elapsed)
+    return stored(spark, reports.payment_share(TripModel(spark, tables_dir).silver_elapsed),
+                  "card_vs_cash_share", csv=True, order=["pickup_month", "payment_type"])
 
 
 def payment_share_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card and cash share per month over the fact."""
-    return TripModel(spark, tables_dir).payment_share_star()
+    share = TripModel(spark, tables_dir).payment_share_star()
+    write_single_csv(share, new_work_dir(spark, "card_vs_cash_share_csv"))
+    return share
 
 
 def payment_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +118,8 @@ def payment_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean tip rate by pickup borough and hour."""
-    return TripModel(spark, tables_dir).tip_rate()
+    return stored(spark, TripModel(spark, tables_dir).tip_rate(), "tip_rate",
+                  order=[F.asc_nulls_last("pickup_borough"), "pickup_hour"])
 
 
 def route_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +135,8 @@ def route_totals_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten routes per month by trips, then revenue."""
-    return TripModel(spark, tables_dir).top_routes()
+    return stored(spark, TripModel(spark, tables_dir).top_routes(), "top_routes",
+                  order=["pickup_month", "rank_in_month"])
 
 
 def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
