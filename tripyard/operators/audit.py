@@ -51,7 +51,9 @@ def ingest_lag(raw: DataFrame, late_after_hours: int = 24) -> DataFrame:
     first = raw.groupBy("source_month").agg(F.min("ingested_at").alias("first_ingested_at"))
     late = F.col("ingested_at") > F.col("first_ingested_at") + F.expr(
         f"INTERVAL {int(late_after_hours)} HOURS")
-    return (raw.join(first, "source_month", "inner")
+    # One row per delivered monthly file: bounded by the calendar, so it is
+    # broadcast; a shuffle join on the month would put each file in one task.
+    return (raw.join(F.broadcast(first), "source_month", "inner")
                .groupBy("source_month")
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.min("first_ingested_at").alias("first_ingested_at"),
