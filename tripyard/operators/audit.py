@@ -223,3 +223,39 @@ def report_reconciliation(fact: DataFrame, daily: DataFrame, tip: DataFrame,
     return (joined.select("pickup_month", "fact_trips", "daily_trips", "share_month_trips",
                           "tip_rate_trips", F.coalesce(ok, F.lit(False)).alias("consistent"))
                   .orderBy("pickup_month"))
+
+
+def restatement_lag(staged_with_ingestion: DataFrame, restatements: DataFrame) -> DataFrame:
+    """How long after a trip first landed its restatements arrive, per file month of the trip.
+
+    ``staged_with_ingestion`` are staged trip rows with ``ingested_at``; ``restatements``
+    the typed feed with ``trip_sk`` (see ``tripyard.plans.merge.stage_restatements``).
+    A trip's landing is its earliest delivery; redelivered restatements count once.
+    Lags are in hours; restatements of trips never delivered are counted apart.
+    """
+    from tripyard.operators.star import trip_surrogate_key
+
+    landed = (staged_with_ingestion.withColumn("trip_sk", trip_surrogate_key())
+              .groupBy("trip_sk")
+              .agg(F.min(F.struct("ingested_at", "source_month")).alias("_first")))
+    feed = restatements.dropDuplicates(["update_id"]).select("trip_sk", "update_id", "ingested_at")
+    joined = feed.join(landed, "trip_sk", "left")
+    lag = (F.unix_seconds("ingested_at") - F.unix_seconds(F.col("_first.ingested_at"))) / F.lit(3600.0)
+    return (joined.withColumn("lag_hours", lag)
+                  .groupBy(F.col("_first.source_month").alias("source_month"))
+                  .agg(F.count(F.lit(1)).alias("restatements"),
+                       F.countDistinct("trip_sk").alias("trips"),
+                       F.percentile_approx("lag_hours", 0.5, 10000).alias("p50_lag_hours"),
+                       F.percentile_approx("lag_hours", 0.9, 10000).alias("p90_lag_hours"),
+                       F.max("lag_hours").alias("max_lag_hours"))
+                  .orderBy(F.asc_nulls_last("source_month")))
+
+
+def cutoff_skipped_rows(drift: DataFrame) -> DataFrame:
+    """Per file month and drift status, how many fact trips an incremental refresh got wrong.
+
+    ``drift`` is the output of ``tripyard.plans.incremental.fact_drift``: 'missing' rows
+    were dated before the cutoff and skipped, 'changed' rows kept an older copy.
+    """
+    return (drift.groupBy("source_month", "status").agg(F.count(F.lit(1)).alias("trips"))
+                 .orderBy("source_month", "status"))

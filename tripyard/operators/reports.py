@@ -211,3 +211,21 @@ def zone_activity(fact: DataFrame, dim: DataFrame) -> DataFrame:
                          F.coalesce("dropoffs", F.lit(0)).cast("long").alias("dropoffs"),
                          "first_date", "last_date")
                  .orderBy("zone_id"))
+
+
+def zone_pair_symmetry(fact: DataFrame) -> DataFrame:
+    """Per month and unordered zone pair: trips each way and the directional imbalance.
+
+    ``zone_a`` < ``zone_b``; ``imbalance`` = (a_to_b - b_to_a) / (a_to_b + b_to_a), from -1
+    (all trips towards ``zone_a``) to 1. Trips within one zone are left out. One aggregation.
+    """
+    a = F.least("pu_zone_id", "do_zone_id")
+    b = F.greatest("pu_zone_id", "do_zone_id")
+    return (fact.where(F.col("pu_zone_id") != F.col("do_zone_id"))
+                .groupBy(month_label("pickup_date").alias("pickup_month"),
+                         a.alias("zone_a"), b.alias("zone_b"))
+                .agg(F.count_if(F.col("pu_zone_id") == a).alias("a_to_b"),
+                     F.count_if(F.col("pu_zone_id") == b).alias("b_to_a"))
+                .withColumn("imbalance", round_half_away(
+                    (F.col("a_to_b") - F.col("b_to_a")) / (F.col("a_to_b") + F.col("b_to_a")), 4))
+                .orderBy("pickup_month", "zone_a", "zone_b"))

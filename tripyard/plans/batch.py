@@ -262,3 +262,8 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripyard.operators import models
 
     return models.fare_anomaly_scores(TripModel(spark, tables_dir).persist_fact())
+
+
+def zone_pair_symmetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips each way per unordered zone pair and month, with the directional imbalance."""
+    return reports.zone_pair_symmetry(TripModel(spark, tables_dir).fact)

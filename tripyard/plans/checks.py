@@ -115,3 +115,20 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest landing and event time per source against age thresholds."""
     m = TripModel(spark, tables_dir)
     return audit.source_freshness({"trip_records": m.raw_trips, "trip_updates": m.tables.updates})
+
+
+def restatement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from a trip's first landing to its restatements, per file month of the trip."""
+    from tripyard.operators.staging import stage_trips_with_ingestion
+    from tripyard.plans.merge import stage_restatements
+
+    m = TripModel(spark, tables_dir)
+    return audit.restatement_lag(stage_trips_with_ingestion(m.raw_trips),
+                                 stage_restatements(m.tables.updates))
+
+
+def cutoff_skipped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file month, fact trips the incremental refresh skipped or left stale."""
+    from tripyard.plans.incremental import incremental_drift
+
+    return audit.cutoff_skipped_rows(incremental_drift(spark, tables_dir))
