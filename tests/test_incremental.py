@@ -114,3 +114,21 @@ def test_trip_versions(spark):
     assert [(r["update_id"], r["version"], r["is_current"]) for r in rows] == \
         [(4, 1, False), (5, 2, True)]
     assert rows[0]["valid_to"] == rows[1]["valid_from"] and rows[1]["valid_to"] is None
+
+
+def test_sequencing_splits_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from tripyard.operators.sequencing import sequence_within_groups
+
+    # One made-up key holds most rows; ties on the first order column are broken by the second.
+    rows = [("hot", i // 3, i) for i in range(300)] + [(f"k{i}", i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, t long, u long")
+    got = sequence_within_groups(df, "k", ["t", "u"], "t", partitions=8)
+    w = Window.partitionBy("k").orderBy("t", "u")
+    want = (df.withColumn("_seq", F.row_number().over(w))
+              .withColumn("_next", F.lead("t").over(w))
+              .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy("k"))))
+    cols = ["k", "t", "u", "_seq", "_next", "_count"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())

@@ -12,9 +12,10 @@ are skipped on the next run). Restatements without a fact row are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.operators.sequencing import sequence_within_groups
 from tripyard.operators.staging import STAGED_TRIP_COLUMNS
 from tripyard.operators.star import FACT_COLUMNS, trip_surrogate_key
 from tripyard.plans.incremental import upsert_partitions
@@ -117,19 +118,16 @@ def trip_versions(fact: DataFrame, updates: DataFrame) -> DataFrame:
 
     Versions are numbered per trip in ``(ingested_at, update_id)`` order;
     ``valid_to`` is the next version's landing time (NULL for the current one).
+    Numbering splits a trip with very many restatements over several tasks.
     """
     staged = stage_restatements(updates.dropDuplicates(["update_id"]))
     matched = staged.join(fact.select("trip_sk", "pickup_date"), ["trip_sk", "pickup_date"],
                           "left_semi")
-    w = Window.partitionBy("trip_sk").orderBy("ingested_at", "update_id")
-    last = Window.partitionBy("trip_sk")
-    return (matched
-            .withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_to", F.lead("ingested_at").over(w))
-            .withColumn("_n", F.count(F.lit(1)).over(last))
-            .select("trip_sk", "update_id", "version", F.col("ingested_at").alias("valid_from"),
-                    "valid_to", (F.col("version") == F.col("_n")).alias("is_current"),
-                    *RESTATED_COLUMNS)
+    seq = sequence_within_groups(matched, "trip_sk", ["ingested_at", "update_id"], "ingested_at")
+    return (seq.select("trip_sk", "update_id", F.col("_seq").cast("int").alias("version"),
+                       F.col("ingested_at").alias("valid_from"), F.col("_next").alias("valid_to"),
+                       (F.col("_seq") == F.col("_count")).alias("is_current"),
+                       *RESTATED_COLUMNS)
             .orderBy("trip_sk", "version"))
 
 
