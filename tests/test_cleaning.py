@@ -106,3 +106,18 @@ def test_narrow_stage_keeps_every_row(spark):
 def test_empty_input(spark):
     raw = trips(spark, {}).where(F.lit(False))
     assert cleaning.silver_trips(stage_trips(raw), stage_zones(zones(spark))).count() == 0
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on the wall clock in New York that night; the meter still shows it.
+        df = spark.createDataFrame([(ts("2024-03-10 02:30:00"), ts("2024-03-10 03:10:00"))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        row = df.select(boundary_minutes("a", "b").alias("b"),
+                        elapsed_minutes("a", "b").alias("e"),
+                        F.hour("a").alias("h")).first()
+        assert (row["b"], row["e"], row["h"]) == (40, 40.0, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,8 +44,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) and bool(
-        fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
