@@ -85,16 +85,19 @@ def read_monthly_trip_files(spark: SparkSession, files: Mapping[str, str]) -> Da
 
 
 def read_landed_trip_folder(spark: SparkSession, folder: str,
-                            month_pattern: str = r"(\d{4}-\d{2})") -> DataFrame:
-    """One scan over a folder of monthly files, the month taken from each file name.
+                            month_pattern: str = r".*(?<![0-9A-Za-z])(\d{4}-\d{2})(?![0-9A-Za-z-])"
+                            ) -> DataFrame:
+    """One scan over a folder of monthly files, the month taken from each file's path.
 
     Suits thousands of files better than a union of per-file scans: the file
-    month comes from the hidden ``_metadata.file_name`` column.
+    month comes from the hidden ``_metadata.file_path`` column: the last
+    ``yyyy-MM`` in the path that is not part of a longer token, so a month in a
+    folder or in a file name both work.
     """
     raw_schema = T.StructType([f for f in TRIP_RECORD_SCHEMA.fields
                                if f.name not in ("source_month", "ingested_at")])
-    df = spark.read.parquet(folder)
-    return (conform(df.select("*", F.col("_metadata.file_name").alias("_file")),
+    df = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    return (conform(df.select("*", F.col("_metadata.file_path").alias("_file")),
                     T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType())]),
                     "trip folder")
             .withColumn("source_month", F.regexp_extract("_file", month_pattern, 1))

@@ -31,9 +31,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_dat
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write a small report as one CSV file with a header.
 
-    Only for report-sized results: all rows pass through one task.
+    Only for report-sized results: all rows pass through one task. Text is
+    written unchanged (Spark's CSV writer would otherwise trim blanks).
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.coalesce(1).write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
