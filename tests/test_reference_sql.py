@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
-from tripyard.plans import batch, checks
+from tripyard.plans import batch, checks, steps
 from tripyard.plans import reference_sql as sql
 
 MONEY = 0.0100001  # results rounded to cents may differ by one cent at exact halves
@@ -50,6 +50,11 @@ CASES = [
     (checks.restated_trips, sql.RESTATED_TRIPS_SQL, MONEY),
     (checks.report_reconciliation, sql.REPORT_RECONCILIATION_SQL, 0),
     (checks.source_freshness, sql.SOURCE_FRESHNESS_SQL, 0),
+    (steps.stage_trips_narrow, sql.STAGE_TRIPS_NARROW_SQL, 1e-9),
+    (steps.valid_trips, sql.VALID_TRIPS_SQL, 1e-9),
+    (steps.dedupe_latest, sql.DEDUPE_LATEST_SQL, 1e-9),
+    (steps.validate_zones, sql.VALIDATE_ZONES_SQL, 1e-9),
+    (steps.surrogate_key, sql.SURROGATE_KEY_SQL, 1e-9),
 ]
 
 

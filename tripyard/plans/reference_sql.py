@@ -365,3 +365,30 @@ SELECT *, CAST(floor((epoch(TIMESTAMPTZ '2024-09-01 00:00:00+00') - epoch(max_in
             WHEN floor((epoch(TIMESTAMPTZ '2024-09-01 00:00:00+00') - epoch(max_ingested_at))
                        / 3600) > 1440 THEN 'warn' ELSE 'pass' END AS status
 FROM s"""
+
+STAGE_TRIPS_NARROW_SQL = "WITH " + STAGED_TRIPS_CTE + """
+SELECT vendor_id, pickup_ts, dropoff_ts, CAST(pickup_ts AS DATE) AS pickup_date,
+       CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, pu_location_id, do_location_id,
+       trip_distance, fare_amount, tip_amount, total_amount, payment_type,
+       (epoch(dropoff_ts) - epoch(pickup_ts)) / 60.0 AS trip_duration_min
+FROM stg_trips"""
+
+VALID_TRIPS_SQL = "WITH " + SILVER_TRIPS_CTE + "\nSELECT * FROM valid_trips"
+
+DEDUPE_LATEST_SQL = "WITH " + SILVER_TRIPS_CTE + "\nSELECT * FROM deduped_trips"
+
+VALIDATE_ZONES_SQL = "WITH " + SILVER_TRIPS_CTE + """
+SELECT * FROM valid_trips
+WHERE pu_location_id IN (SELECT location_id FROM stg_zones)
+  AND do_location_id IN (SELECT location_id FROM stg_zones)"""
+
+SURROGATE_KEY_SQL = "WITH " + STAGED_TRIPS_CTE + """
+SELECT md5(coalesce(CAST(vendor_id AS VARCHAR), '') || '|' ||
+           coalesce(CAST(pickup_ts AS VARCHAR), '') || '|' ||
+           coalesce(CAST(dropoff_ts AS VARCHAR), '') || '|' ||
+           coalesce(CAST(pu_location_id AS VARCHAR), '') || '|' ||
+           coalesce(CAST(do_location_id AS VARCHAR), '') || '|' ||
+           coalesce(CAST(fare_amount AS VARCHAR), '') || '|' ||
+           coalesce(CAST(total_amount AS VARCHAR), '')) AS trip_sk,
+       vendor_id, pickup_ts, dropoff_ts, pu_location_id, do_location_id, fare_amount, total_amount
+FROM stg_trips"""
