@@ -34,8 +34,8 @@ SILVER_ELAPSED_COLUMNS = ["vendor_id", "pickup_ts", "dropoff_ts", "pickup_date",
                           "pu_location_id", "do_location_id", "trip_distance", "fare_amount",
                           "tip_amount", "total_amount", "payment_type", "trip_duration_min"]
 
-def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Leave the broadcast decision for a lookup side to Spark's size check.
+def planner_sized_lookup(df: DataFrame) -> DataFrame:
+    """Mark the policy for lookup sides: Spark's size check decides the broadcast.
 
     No hint is added: the planner broadcasts a side only when its estimated
     size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
@@ -52,7 +52,7 @@ def known_zone_ids(zones: DataFrame, id_col: str = "location_id") -> DataFrame:
     Repeats are harmless on the build side of a semi join; lookups that must
     not multiply rows take :func:`distinct_zone_ids`.
     """
-    return bounded_broadcast(zones.select(F.col(id_col).alias("zone_key"))
+    return planner_sized_lookup(zones.select(F.col(id_col).alias("zone_key"))
                                   .where(F.col("zone_key").isNotNull()))
 
 

@@ -1,8 +1,9 @@
 """Reports over the trip fact (or the narrow silver trips).
 
 Every report is one partial/final aggregation on its grouping keys; lookups of
-zone names use the zone dimension deduplicated by id and broadcast after a
-size check, so the hot pickup zone never forms a skewed join partition.
+zone names use the zone dimension deduplicated by id, which Spark broadcasts
+when its size check allows, so the hot pickup zone never forms a skewed join
+partition.
 Shares of a total are computed as one aggregation followed by a window over
 its (small) result instead of a second pass over the trips.
 """
@@ -182,6 +183,7 @@ def weekday_hour_profile(fact: DataFrame, dates_named: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("trip_count")))
     days = (dates_named.groupBy("day_of_week_num")
                        .agg(F.count(F.lit(1)).alias("days"), F.first("day_name").alias("day_name")))
+    # At most seven rows, one per weekday.
     return (counts.join(F.broadcast(days), "day_of_week_num", "inner")
                   .select("day_of_week_num", "day_name", "pickup_hour", "trip_count", "days",
                           round_half_away(F.col("trip_count") / F.col("days"), 2)
