@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.operators import cleaning, reports, star
 from tripyard.operators.staging import stage_trips, stage_trips_narrow, stage_zones
@@ -114,7 +113,3 @@ class TripModel:
 
     def payment_share_star(self) -> DataFrame:
         return reports.payment_share(self.fact)
-
-
-def pickup_month_col() -> F.Column:
-    return F.date_format("pickup_date", "yyyy-MM")
