@@ -102,3 +102,13 @@ def test_restatement_stream_equals_batch_merge(spark, tmp_out):
         rows_of(incremental.read_fact(spark, batch_fact))
     row = incremental.read_fact(spark, stream_fact).where("pickup_date = '2024-01-10'").first()
     assert (row["tip_amount"], row["payment_type"]) == (9.0, 3)
+
+
+def test_a_file_missing_a_column_fails_the_batch(spark, tmp_out):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    landing = f"{tmp_out}/landing"
+    land(trips(spark, {}).drop("fare_amount"), landing, "f1")
+    with pytest.raises(StreamingQueryException, match="fare_amount"):
+        jobs.ingest_bronze(spark, f"{landing}/*", f"{tmp_out}/bronze", f"{tmp_out}/ckpt")

@@ -27,6 +27,7 @@ from tripyard.operators.cleaning import (
 from tripyard.operators.staging import stage_trips, stage_trips_narrow, stage_trips_with_ingestion
 from tripyard.plans.merge import merge_restatements
 from tripyard.sources.sinks import table_exists, write_partitioned
+from tripyard.streaming.sources import require_declared_columns
 
 
 def _touched(df: DataFrame, col: str) -> list:
@@ -45,6 +46,7 @@ class BronzeAppend:
         self.bronze_path = bronze_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = require_declared_columns(batch)
         (stage_trips_with_ingestion(batch).write.mode("overwrite")
             .parquet(f"{self.bronze_path}/batch_id={batch_id}"))
 
@@ -79,6 +81,7 @@ class SilverMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        batch = require_declared_columns(batch)
         valid = valid_trips(with_boundary_duration(stage_trips(batch)))
         cleaned = (with_zone_flags(valid, self.zone_ids)
                    .withColumn("reason", zone_reason())

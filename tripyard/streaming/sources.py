@@ -5,16 +5,39 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.sources.readers import conform
 from tripyard.sources.schemas import TRIP_RECORD_SCHEMA, TRIP_UPDATE_SCHEMA
 
 
+SOURCE_FILE = "_source_file"
+
+
 def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed trip files as a stream, oldest file first, with the declared raw schema."""
+    """Landed trip files as a stream, oldest file first, with the declared raw schema.
+
+    Each row carries the path of its file in ``_source_file`` so a handler can
+    check the files of a micro-batch (see :func:`require_declared_columns`).
+    """
     return (spark.readStream.schema(TRIP_RECORD_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+            .parquet(landing)
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
+
+
+def require_declared_columns(batch: DataFrame, schema=TRIP_RECORD_SCHEMA) -> DataFrame:
+    """Fail the micro-batch when one of its files lacks a declared column.
+
+    A stream scan fills a missing column with NULLs; this reads the footers of
+    the batch's files (a handful per micro-batch) and raises instead. Returns
+    the batch without the file column.
+    """
+    spark = batch.sparkSession
+    for row in batch.select(SOURCE_FILE).distinct().collect():
+        conform(spark.read.parquet(row[0]), schema, row[0])
+    return batch.drop(SOURCE_FILE)
 
 
 def update_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
