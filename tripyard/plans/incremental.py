@@ -54,9 +54,11 @@ def upsert_partitions(spark: SparkSession, target_path: str, batch: DataFrame,
     n = staged.count()
     if n == 0:
         return 0
-    existing = spark.read.parquet(target_path).select(*columns)
-    dates = staged.select(partition_col).distinct()
-    touched = existing.join(dates, partition_col, "left_semi")
+    # The batch's dates (bounded by the calendar) become a literal partition
+    # filter, so only the touched partitions of the target are listed and read.
+    dates = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    touched = (spark.read.parquet(target_path).select(*columns)
+                    .where(F.col(partition_col).isin(dates)))
     keys = staged.select(partition_col, *key)
     kept = touched.join(keys, _key_match(touched, keys, [partition_col, *key], null_safe), "left_anti")
     write_partitioned(kept.unionByName(staged).select(*columns), target_path, partition_col,

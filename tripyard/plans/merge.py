@@ -68,7 +68,12 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
                           .where(F.col("_done").isNull()
                                  | (F.struct("ingested_at", "update_id") > F.col("_done")))
                           .drop("_done"))
-    fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    winners = materialize(spark, winners, "restatement_winners")
+    # Only the fact partitions of the restated trips' dates are read: their
+    # distinct dates (bounded by the calendar) become a literal partition filter.
+    dates = [r[0] for r in winners.select("pickup_date").distinct().collect() if r[0] is not None]
+    fact = (spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+                 .where(F.col("pickup_date").isin(dates)))
     keys = fact.select("trip_sk", "pickup_date")
     unmatched = winners.join(keys, ["trip_sk", "pickup_date"], "left_anti")
     unmatched.write.mode("append").parquet(unmatched_path)
