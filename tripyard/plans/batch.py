@@ -105,9 +105,8 @@ def payment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_share_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card and cash share per month over the fact."""
-    share = TripModel(spark, tables_dir).payment_share_star()
-    write_single_csv(share, new_work_dir(spark, "card_vs_cash_share_csv"))
-    return share
+    return stored(spark, TripModel(spark, tables_dir).payment_share_star(), "card_vs_cash_share_star",
+                  csv=True, order=["pickup_month", "payment_type"])
 
 
 def payment_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
