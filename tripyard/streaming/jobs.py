@@ -9,11 +9,14 @@ query running instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.operators.cleaning import SILVER_COLUMNS
-from tripyard.operators.staging import STAGED_NAMES
+from tripyard.operators.cleaning import SILVER_COLUMNS, finish_silver
+from tripyard.operators.staging import STAGED_NAMES, stage_trips
 from tripyard.operators.star import FACT_COLUMNS
+from tripyard.sources.schemas import TRIP_RECORD_SCHEMA
+from tripyard.sources.sinks import table_exists
 from tripyard.streaming.handlers import (
     BronzeAppend,
     CountsUpsert,
@@ -51,8 +54,13 @@ def maintain_silver(spark: SparkSession, landing: str, zones: DataFrame, out_dir
 
 
 def read_silver(spark: SparkSession, out_dir: str, name: str = "silver") -> DataFrame:
+    """The stream's silver (or quarantine) table; empty and typed if nothing was written yet."""
     cols = SILVER_COLUMNS + (["reason"] if name == "quarantine" else [])
-    return spark.read.parquet(f"{out_dir}/{name}").select(*cols)
+    path = f"{out_dir}/{name}"
+    if table_exists(spark, path):
+        return spark.read.parquet(path).select(*cols)
+    empty = finish_silver(stage_trips(spark.createDataFrame([], TRIP_RECORD_SCHEMA)))
+    return empty.withColumn("reason", F.lit(None).cast("string")).select(*cols)
 
 
 def maintain_gate_counts(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
