@@ -52,3 +52,13 @@ def test_cutoff_skipped_rows_equal_drift(spark, small_dir):
     n = drift.count()
     out = checks.cutoff_skipped_rows(spark, small_dir)
     assert out.agg(F.sum("trips")).first()[0] == n
+
+
+def test_profile_distinct_estimates_stay_close(spark, small_dir):
+    raw = TripModel(spark, small_dir).raw_trips
+    exact = {(r[0], r[1]): r[4] for r in audit.raw_column_profile(raw).collect()}
+    approx = audit.raw_column_profile(raw, exact_distinct=False).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        want = exact[(r["source_month"], r["column_name"])]
+        assert abs(r["distinct_values"] - want) <= max(2, 0.05 * want)

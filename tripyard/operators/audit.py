@@ -70,25 +70,38 @@ def _profile_text(name: str, dtype) -> F.Column:
     return c.cast("string")
 
 
-def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS) -> DataFrame:
+def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS,
+                       exact_distinct: bool = True) -> DataFrame:
     """Per file month and raw column: rows, NULLs, distinct values, least and greatest value.
 
     NULL counts and extremes come from one wide aggregation (values compared in
-    their own type); distinct counts from one long-form aggregation of
+    their own type); exact distinct counts from one long-form aggregation of
     (month, column, value) that combines repeats map-side before shuffling.
+    That second pass moves every value of high-cardinality columns through a
+    shuffle; with ``exact_distinct=False`` the distinct counts are HyperLogLog
+    estimates (about 1% error) kept inside the wide aggregation instead.
     """
     names = [n for n, _ in fields]
     wide = raw.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(n).isNull()).alias(f"_n_{n}") for n in names],
         *[F.min(n).alias(f"_lo_{n}") for n in names],
-        *[F.max(n).alias(f"_hi_{n}") for n in names])
+        *[F.max(n).alias(f"_hi_{n}") for n in names],
+        *([] if exact_distinct else
+          [F.approx_count_distinct(n, 0.01).alias(f"_d_{n}") for n in names]))
     long_stats = wide.select("source_month", F.inline(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col("_rows").alias("rows"),
                  F.col(f"_n_{n}").cast("long").alias("nulls"),
+                 (F.lit(None) if exact_distinct else F.col(f"_d_{n}")).cast("long")
+                 .alias("_approx_distinct"),
                  _profile_text(f"_lo_{n}", t).alias("min_value"),
                  _profile_text(f"_hi_{n}", t).alias("max_value"))
         for n, t in fields])))
+    if not exact_distinct:
+        return (long_stats.select("source_month", "column_name", "rows", "nulls",
+                                  F.col("_approx_distinct").alias("distinct_values"),
+                                  "min_value", "max_value")
+                          .orderBy("source_month", "column_name"))
     values = raw.select("source_month", F.inline(F.array(*[
         F.struct(F.lit(n).alias("column_name"), _profile_text(n, t).alias("v"))
         for n, t in fields])))
@@ -96,7 +109,8 @@ def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS) -> DataFrame:
                       .select("source_month", "column_name", "v").distinct()
                       .groupBy("source_month", "column_name")
                       .agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (long_stats.join(distinct, ["source_month", "column_name"], "left")
+    return (long_stats.drop("_approx_distinct")
+                      .join(distinct, ["source_month", "column_name"], "left")
                       .select("source_month", "column_name", "rows", "nulls",
                               F.coalesce("distinct_values", F.lit(0)).cast("long")
                               .alias("distinct_values"),
