@@ -55,6 +55,7 @@ CASES = [
     (steps.dedupe_latest, sql.DEDUPE_LATEST_SQL, 1e-9),
     (steps.validate_zones, sql.VALIDATE_ZONES_SQL, 1e-9),
     (steps.surrogate_key, sql.SURROGATE_KEY_SQL, 1e-9),
+    (checks.raw_column_profile, sql.RAW_COLUMN_PROFILE_SQL, 0),
 ]
 
 

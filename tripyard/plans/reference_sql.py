@@ -392,3 +392,23 @@ SELECT md5(coalesce(CAST(vendor_id AS VARCHAR), '') || '|' ||
            coalesce(CAST(total_amount AS VARCHAR), '')) AS trip_sk,
        vendor_id, pickup_ts, dropoff_ts, pu_location_id, do_location_id, fare_amount, total_amount
 FROM stg_trips"""
+
+# The 18 raw trip columns, in file order, profiled by RAW_COLUMN_PROFILE_SQL.
+PROFILED_COLUMNS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
+    "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge",
+]
+
+
+def _profile_select(column: str) -> str:
+    return (f"SELECT source_month, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS nulls, "
+            f"count(DISTINCT \"{column}\") AS distinct_values, "
+            f"CAST(min(\"{column}\") AS VARCHAR) AS min_value, "
+            f"CAST(max(\"{column}\") AS VARCHAR) AS max_value "
+            f"FROM trip_records GROUP BY source_month")
+
+
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(c) for c in PROFILED_COLUMNS)
