@@ -102,8 +102,13 @@ def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS,
                                   F.col("_approx_distinct").alias("distinct_values"),
                                   "min_value", "max_value")
                           .orderBy("source_month", "column_name"))
+    # For counting, any one-to-one text form will do: Spark's own cast (a
+    # double's shortest round-trip digits, -0.0 folded into 0.0) is cheaper
+    # than the plain-decimal form printed for the extremes.
     values = raw.select("source_month", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), _profile_text(n, t).alias("v"))
+        F.struct(F.lit(n).alias("column_name"),
+                 ((F.col(n) + F.lit(0.0)) if t.typeName() == "double" else F.col(n))
+                 .cast("string").alias("v"))
         for n, t in fields])))
     distinct = (values.where(F.col("v").isNotNull())
                       .select("source_month", "column_name", "v").distinct()
