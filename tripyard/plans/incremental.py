@@ -47,23 +47,23 @@ def upsert_partitions(spark: SparkSession, target_path: str, batch: DataFrame,
     For each ``partition_col`` value in the batch, the partition becomes its
     existing rows whose key is not in the batch plus the batch rows; no other
     partition is read or written. A key must determine its partition (true for
-    trips: the pickup time is part of every trip key). Returns the batch size.
+    trips: the pickup time is part of every trip key). Returns the number of
+    partitions rewritten.
     """
     columns = batch.columns
     staged = materialize(spark, batch, "upsert_batch")
-    n = staged.count()
-    if n == 0:
-        return 0
     # The batch's dates (bounded by the calendar) become a literal partition
     # filter, so only the touched partitions of the target are listed and read.
     dates = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    if not dates:
+        return 0
     touched = (spark.read.parquet(target_path).select(*columns)
                     .where(F.col(partition_col).isin(dates)))
     keys = staged.select(partition_col, *key)
     kept = touched.join(keys, _key_match(touched, keys, [partition_col, *key], null_safe), "left_anti")
     write_partitioned(kept.unionByName(staged).select(*columns), target_path, partition_col,
                       dynamic=True)
-    return n
+    return len(dates)
 
 
 def load_or_upsert(spark: SparkSession, target_path: str, rows: DataFrame, key: list[str],
@@ -95,7 +95,7 @@ def refresh_fact(spark: SparkSession, target_path: str, fact: DataFrame,
     start = _dt.datetime.combine(cutoff, _dt.time())
     batch = fact.where((F.col("pickup_ts") >= F.lit(start)) & (F.col("pickup_date") >= F.lit(cutoff)))
     n = upsert_partitions(spark, target_path, batch, ["trip_sk"], "pickup_date")
-    return {"mode": "upsert", "cutoff": cutoff, "rows": n}
+    return {"mode": "upsert", "cutoff": cutoff, "partitions": n}
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

@@ -102,7 +102,7 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     mark_value = mark.first()["max_ingested_at"]
     spark.createDataFrame([(mark_value,)], "max_ingested_at timestamp") \
         .write.mode("overwrite").parquet(mark_path)
-    return {"matched": n, "watermark": mark_value}
+    return {"partitions": n, "watermark": mark_value}
 
 
 def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
