@@ -62,3 +62,14 @@ def test_profile_distinct_estimates_stay_close(spark, small_dir):
     for r in approx:
         want = exact[(r["source_month"], r["column_name"])]
         assert abs(r["distinct_values"] - want) <= max(2, 0.05 * want)
+
+
+def test_source_freshness_thresholds(spark):
+    # Made-up landing times: 10, 50 and 100 days before the check time.
+    as_of = dt.datetime(2024, 9, 1)
+    fresh = trips(spark, {"ingested_at": as_of - dt.timedelta(days=10)})
+    stale = trips(spark, {"ingested_at": as_of - dt.timedelta(days=50, minutes=30)})
+    old = trips(spark, {"ingested_at": as_of - dt.timedelta(days=100)})
+    out = {r["source_name"]: (r["age_hours"], r["status"]) for r in audit.source_freshness(
+        {"a": fresh, "b": stale, "c": old}, as_of, 1000, 2000).collect()}
+    assert out == {"a": (240, "pass"), "b": (1200, "warn"), "c": (2400, "error")}
