@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,41 +32,49 @@ def word_hashes(text: Column, separator: str = r"\s+") -> Column:
     return F.transform(words(text, separator), lambda word: F.xxhash64(word))
 
 
-def running_totals(lengths: Column, block: int = 200) -> Column:
-    """Sum of the array's elements up to and including each one.
+def running(values: Column, combine: Callable[[Column, Column], Column] = add, block: int = 200) -> Column:
+    """``combine`` (a sum unless given) over the array's elements up to and including each one.
 
-    Works in blocks, so that texts with very many elements don't pay for
-    copying one growing array per element.
+    For whole numbers from 0 up. Works in blocks, so that texts with very many
+    elements don't pay for copying one growing array per element.
     """
-    def totals(values: Column) -> Column:
-        start = F.struct(F.lit(0).cast("long").alias("sum"), F.array().cast("array<bigint>").alias("all"))
-        return F.aggregate(values, start, lambda acc, value: F.struct(
-            (acc["sum"] + value).alias("sum"), F.concat(acc["all"], F.array(acc["sum"] + value)).alias("all")),
+    zero, none = F.lit(0).cast("long"), F.array().cast("array<bigint>")
+
+    def scan(part: Column) -> Column:
+        return F.aggregate(part, F.struct(zero.alias("last"), none.alias("all")), lambda acc, value: F.struct(
+            combine(acc["last"], value).alias("last"), F.concat(acc["all"], F.array(combine(acc["last"], value))).alias("all")),
             lambda acc: acc["all"])
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(block))
-    blocks = F.transform(starts, lambda first: totals(F.slice(lengths, first, block)))
-    ends = totals(F.transform(blocks, lambda sums: F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0).cast("long"))))
-    shifted = F.zip_with(blocks, F.concat(F.array(F.lit(0).cast("long")), ends), lambda sums, before: F.transform(
-        F.coalesce(sums, F.array().cast("array<bigint>")), lambda value: value + before))
-    return F.when(F.size(lengths) == 0, F.array().cast("array<bigint>")).otherwise(F.flatten(shifted))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(block))
+    blocks = F.transform(starts, lambda first: scan(F.slice(values, first, block)))
+    ends = scan(F.transform(blocks, lambda part: F.coalesce(F.try_element_at(part, F.lit(-1)), zero)))
+    shifted = F.zip_with(blocks, F.concat(F.array(zero), ends), lambda part, before: F.transform(
+        F.coalesce(part, none), lambda value: combine(value, before)))
+    return F.when(F.size(values) > 0, F.flatten(shifted)).otherwise(none)
 
 
-def regex_spans(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
+def regex_spans(df: DataFrame, text: str, pattern: str, out: str, needs: str = "") -> DataFrame:
     """Add the leftmost non-overlapping matches of ``pattern`` in ``text``.
 
     Column ``out`` is an array of (start, end, match, before): code-point
     offsets with an exclusive end, the matched text, and up to 40 characters
-    between the previous match and this one.
+    between the previous match and this one. ``needs`` is a pattern that is
+    quick to look for and occurs in every text with a match; others aren't searched.
     """
     found, gaps = f"_{out}_found", f"_{out}_gaps"
     empty = F.array().cast("array<struct<start:bigint,end:bigint,match:string,before:string>>")
-    df = df.withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    df = df.withColumn(found, F.when(F.col(text).rlike(needs), matches) if needs else matches)
     df = df.withColumn(gaps, F.when(F.size(found) > 0, F.split(text, pattern, -1)))
-    ends = running_totals(F.zip_with(F.slice(gaps, 1, F.size(found)), found,
+    ends = running(F.zip_with(F.slice(gaps, 1, F.size(found)), found,
                                      lambda gap, match: (F.char_length(gap) + F.char_length(match)).cast("long")))
     df = df.withColumn(f"_{out}_ends", F.when(F.size(found) > 0, ends))
     spans = F.transform(found, lambda match, i: F.struct(
         (F.get(f"_{out}_ends", i) - F.char_length(match)).alias("start"), F.get(f"_{out}_ends", i).alias("end"),
         match.alias("match"), F.right(F.get(gaps, i), F.lit(40)).alias("before")))
     return df.withColumn(out, F.when(F.size(found) > 0, spans).otherwise(empty)).drop(found, gaps, f"_{out}_ends")
+
+
+def span_text(spans: Column) -> Column:
+    """Spans (start, rank, kind, end) as ``kind:start:end``, comma-joined in order of start, then rank."""
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

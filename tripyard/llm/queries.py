@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import quality, simhash, token_counts, toxicity
+from tripyard.llm import decontamination, mixing, personal_data, quality, secrets, simhash, token_counts, toxicity
+from tripyard.llm.common import span_text
 
 #: Texts above this many tokens are marked.
 TOKEN_LIMIT = 4096
@@ -58,3 +59,37 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, tables_dir), _fold(4) == 2
     model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out))
     return _judged(toxicity.with_toxicity(docs, model, out="score"), held_out, toxicity.THRESHOLD)
+
+
+def _listed(spans: Column) -> tuple[Column, Column]:
+    """Digest of the strictly matched spans, and all spans, as text."""
+    strict = F.filter(spans, lambda s: s["strict"])
+    return F.sha2(span_text(strict).cast("binary"), 256).alias("base_sha256"), span_text(spans).alias("spans")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all spans."""
+    found, spans = personal_data.find_personal_data(_documents(spark, tables_dir)), F.col("personal_data")
+    return found.select("doc_id", *[_count(spans, kind) for kind in personal_data.KINDS], *_listed(spans))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and the places of all spans."""
+    found = secrets.find_secrets(_documents(spark, tables_dir))
+    spans = F.transform("secrets", lambda s: s.withField("strict", s["rank"] < len(secrets.STRICT)))
+    return found.select("doc_id", spans.alias("spans")).select(
+        "doc_id", *[_count(F.col("spans"), kind) for kind in secrets.STRICT], *_listed(F.col("spans")))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents repeat, one row per document and item."""
+    return decontamination.benchmark_leaks(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's position in an order that mixes the sources by their target shares."""
+    return mixing.mixed(_table(spark, tables_dir, "documents").select("doc_id", "source"))
