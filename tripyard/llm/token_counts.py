@@ -43,9 +43,12 @@ class PrefixCounter(dict):
         self.fits: dict[tuple[str, str], bool] = {}
         self.older: dict[str, bytes] = {}
         # No token holds a space after another character, so a text falls apart before each run of
-        # spaces. It also does around line ends and tabs that no token holds.
+        # spaces. Likewise around line ends and tabs, and after words, where no token goes across.
         alone = "".join(c for c in "\n\r\t" if not any(c in token for token in self.tokens))
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        word, other = r"[^\W\d_¹²³]", rf"(?:(?![{SPACE}{alone}])[\W\d_¹²³])"
+        ends_words = not any(re.search(word + other, token) for token in self.tokens)
+        part = f"{SPACE}*{word}+|{SPACE}*{other}+{word}*" if ends_words else f"{SPACE}*[^{SPACE}{alone}]+"
+        self.parts = re.compile(f"{part}|{SPACE}+" + (f"|[{alone}]" if alone else ""))
 
     def _fit(self, pair: tuple[str, str]) -> bool:
         """Whether two tokens stay as they are when encoded together; the left one may be empty."""
@@ -61,8 +64,8 @@ class PrefixCounter(dict):
             for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 token = part[start:end]
                 if token in tokens:
-                    pair = (last[start], token)
-                    if fits[pair] if pair in fits else self._fit(pair):
+                    fit = fits.get(pair := (last[start], token))
+                    if self._fit(pair) if fit is None else fit:
                         counts.append(counts[start] + 1)
                         last.append(token)
                         break
