@@ -63,21 +63,25 @@ class ToxicityModel:
         return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def _fit(plain: np.ndarray, swapped: np.ndarray, labels: np.ndarray, ridge: float, fairness: float) -> tuple[np.ndarray, float]:
-    """Accelerated gradient descent on log loss + ridge * |w|^2 + fairness * (difference of scores)^2."""
-    n, moved = len(labels), swapped - plain
-    prior = np.log((labels.sum() + 1) / (n - labels.sum() + 1))
-    w, b = np.zeros(plain.shape[1], np.float32), prior
-    at, ab = w.copy(), b
-    step = 1 / (0.25 * (plain ** 2).sum(1).mean() + ridge + fairness * max(1.0, (moved ** 2).sum(1).mean()) + 0.25)
+def _fit(present: np.ndarray, moved: np.ndarray, named: np.ndarray, labels: np.ndarray, ridge: float, fairness: float) -> tuple[np.ndarray, float]:
+    """Accelerated gradient descent on log loss + ridge * |w|^2 + fairness * (difference of scores)^2.
+
+    ``present`` has a row for each text and a column for each term. ``moved`` is
+    how swapping identity terms changes the columns ``named``.
+    """
+    n = len(labels)
+    w, b = np.zeros(present.shape[1], np.float32), float(np.log((labels.sum() + 1) / (n - labels.sum() + 1)))
+    at, ab = w, b
+    step = 1 / (0.25 * present.sum() / n + ridge + fairness * max(1.0, np.abs(moved).sum() / n) + 0.25)
     for k in range(400):
-        error = 1 / (1 + np.exp(-(plain @ at + ab))) - labels
-        slope = plain.T @ error.astype(np.float32) / n + ridge * at + 2 * fairness * moved.T @ (moved @ at) / n
-        next_w, next_b = at - step * slope, ab - step * error.mean()
-        at, ab = next_w + k / (k + 3) * (next_w - w), next_b + k / (k + 3) * (next_b - b)
-        w, b = next_w.astype(np.float32), next_b
-        at = at.astype(np.float32)
-    return w, float(b)
+        error = 1 / (1 + np.exp(-(present @ at + ab))) - labels
+        slope = error @ present / n + ridge * at
+        slope[named] += 2 * fairness * ((moved @ at[named]) @ moved) / n
+        next_w, next_b = (at - step * slope).astype(np.float32), ab - step * float(error.mean())
+        onward = np.float32(k / (k + 3))
+        at, ab = next_w + onward * (next_w - w), next_b + float(onward) * (next_b - b)
+        w, b = next_w, next_b
+    return w, b
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS,
@@ -98,21 +102,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         telling = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
                    .agg(F.count("*").alias("n"), F.abs(share(F.col("label"), toxic) - share(1 - F.col("label"), size - toxic)).alias("gap"))
                    .where("n > 2").orderBy(F.desc("gap"), "term").limit(vocabulary))
-        names = sorted({r["term"] for r in telling.collect()} | set().union(*(terms(w) for w in _SWAP)))
-        known = set(names)
-        # Per labelled document, only terms of the bounded vocabulary reach the driver.
-        kept = F.pandas_udf(lambda lists: lists.map(lambda ts: [t for t in ts if t in known]), "array<string>")
-        rows_ = sample.select("label", kept("terms").alias("terms")).collect()
+        identity = set().union(*(terms(w) for w in _SWAP))
+        names = sorted({r["term"] for r in telling.collect()} | identity)
+        at = {t: i for i, t in enumerate(names)}
+
+        @F.pandas_udf("present array<int>, gone array<int>, new array<int>")
+        def placed(lists: pd.Series) -> pd.DataFrame:
+            pairs = [(set(found), _swapped(set(found))) for found in lists]
+            known = lambda found: [at[t] for t in found if t in at]
+            return pd.DataFrame({"present": [known(a) for a, _ in pairs], "gone": [known(a - b) for a, b in pairs],
+                                 "new": [known(b - a) for a, b in pairs]})
+
+        # Per labelled document, only places in the bounded vocabulary reach the driver.
+        seen = sample.select("label", placed("terms").alias("at")).select("label", "at.*").toLocalIterator()
+        present, labelled = np.zeros((size, len(names)), np.float32), np.zeros(size, np.float32)
+        named = np.array([at[t] for t in sorted(identity)])
+        column = {i: k for k, i in enumerate(named)}
+        moved = np.zeros((size, len(named)), np.float32)
+        for i, row in enumerate(seen):
+            labelled[i], present[i, row["present"]] = row["label"], 1
+            for change, places in ((-1, row["gone"]), (1, row["new"])):
+                moved[i, [column[p] for p in places if p in column]] = change
     finally:
         sample.unpersist()
-    at = {t: i for i, t in enumerate(names)}
-    plain, swapped = (np.zeros((len(rows_), len(names)), np.float32) for _ in range(2))
-    for i, row in enumerate(rows_):
-        plain[i, [at[t] for t in row["terms"]]] = 1
-        swapped[i, [at[t] for t in _swapped(set(row["terms"])) if t in at]] = 1
-    if not rows_:
+    if not size:
         return ToxicityModel({}, 0.0)
-    w, b = _fit(plain, swapped, np.array([r["label"] for r in rows_], np.float32), ridge, fairness)
+    w, b = _fit(present, moved, named, labelled, ridge, fairness)
     return ToxicityModel({t: float(x) for t, x in zip(names, w) if x}, b)
 
 
