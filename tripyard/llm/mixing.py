@@ -95,10 +95,10 @@ def mixed(docs: DataFrame, shares: Mapping[str, int] | None = None, doc_id: str
     planned = json.dumps([{"_source": s, "phases": p} for s, p in sorted(phases.items())])
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(planned), kind)))
     before = F.sum("n").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("n")
-    starts = sizes.select("_source", "_bucket", before.alias("_before")).join(plan, "_source")
+    starts = sizes.select("_source", "_bucket", before.alias("_before"))
 
     own = Window.partitionBy("_source", "_bucket").orderBy("_order", doc_id)
-    placed = named.withColumn("_n", F.row_number().over(own) - 1).join(starts, ["_source", "_bucket"])
+    placed = named.withColumn("_n", F.row_number().over(own) - 1).join(starts, ["_source", "_bucket"]).join(plan, "_source")
     placed = placed.withColumn("_n", F.col("_n") + F.col("_before")).withColumn("_block", F.floor(F.col("_n") / block))
     placed = placed.withColumn("_phase", F.get(F.filter("phases", lambda p: (p["first"] <= F.col("_block")) & (F.col("_block") < p["end"])), F.lit(0)))
     phase, k = F.col("_phase"), F.col("_block") - F.col("_phase.first")

@@ -88,7 +88,7 @@ class QualityModel:
             alike = self.embed([shapes(t) for t in texts.iloc[begin:begin + BLOCK]]) @ self.vectors.T
             k = min(neighbours, alike.shape[1])
             nearest = np.argpartition(-alike, k - 1, axis=1)[:, :k]
-            votes = np.maximum(np.take_along_axis(alike, nearest, 1), 1e-6) ** 8
+            votes = np.maximum(np.take_along_axis(alike, nearest, 1), 0.01).astype(float) ** 8
             scores.append((votes * self.labels[nearest]).sum(1) / votes.sum(1))
         return pd.Series(np.clip(np.concatenate(scores), 0, 1).astype(float))
 
