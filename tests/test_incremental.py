@@ -88,7 +88,8 @@ def test_restatement_merge_latest_wins_and_is_idempotent(spark, tmp_out):
                     "ingested_at": late},
                    {**base, "update_id": 2, "tip_amount": 6.0, "payment_type": 2,
                     "ingested_at": late},
-                   {**at("2024-01-12 08:00:00"), "update_id": 3, "ingested_at": late})
+                   {**at("2024-01-12 08:00:00"), "update_id": 3, "ingested_at": late},
+                   {**at("2024-01-12 08:00:00"), "update_id": 4, "ingested_at": late})
     merge.merge_restatements(spark, path, feed)
     first = snapshot(spark, path)
     row = incremental.read_fact(spark, path).where(F.col("pickup_date") == "2024-01-10").first()
@@ -99,8 +100,23 @@ def test_restatement_merge_latest_wins_and_is_idempotent(spark, tmp_out):
                             "ingested_at": dt.datetime(2024, 2, 1)})
     merge.merge_restatements(spark, path, older)
     assert snapshot(spark, path) == first
-    unmatched = spark.read.parquet(f"{path}__merge_state/unmatched").select("update_id").distinct()
-    assert [r[0] for r in unmatched.collect()] == [3]
+    unmatched = spark.read.parquet(f"{path}__merge_state/unmatched").select("update_id")
+    assert sorted(r[0] for r in unmatched.collect()) == [3, 4]
+
+
+def test_restatements_stay_in_force_after_a_refresh(spark, tmp_out):
+    base = at("2024-01-10 08:00:00")
+    path, fact = f"{tmp_out}/fact", fact_of(spark, base, at("2024-01-09 08:00:00"))
+    incremental.refresh_fact(spark, path, fact)
+    feed = updates(spark, {**base, "update_id": 1, "tip_amount": 9.0, "ingested_at": dt.datetime(2024, 3, 1)})
+    tips = lambda: sorted(r["tip_amount"] for r in incremental.read_fact(spark, path).collect())
+    merge.merge_restatements(spark, path, feed)
+    merged = tips()
+    assert merged[-1] == 9.0
+    incremental.refresh_fact(spark, path, fact)
+    assert tips() == merged
+    merge.merge_restatements(spark, path, feed)
+    assert tips() == merged
 
 
 def test_trip_versions(spark):

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, trips
+from tests.rows import at, trips, zones
 from tripyard.operators import graph, models
 from tripyard.operators.staging import stage_zones
 from tripyard.plans import batch, incremental, jobs
@@ -131,3 +131,28 @@ def test_gated_job_query_reports_gate_failure(spark, small_dir):
     out = {r["output_name"]: r["gate_failed"] for r in jobs.gated_batch_job(spark, small_dir).collect()}
     assert out == {"raw_trips": True, "raw_zones": True}
     assert not os.path.exists("/nonexistent")
+
+
+def test_folder_scan_refuses_incomplete_files(spark, tmp_out):
+    whole = trips(spark, {}).drop("source_month", "ingested_at")
+    whole.write.parquet(f"{tmp_out}/trips/2024-01")
+    assert [r["source_month"] for r in readers.read_landed_trip_folder(spark, f"{tmp_out}/trips").collect()] == ["2024-01"]
+    whole.drop("fare_amount").write.parquet(f"{tmp_out}/trips/2024-02")
+    with pytest.raises(readers.MissingColumnError, match="fare_amount"):
+        readers.read_landed_trip_folder(spark, f"{tmp_out}/trips")
+
+
+def test_jobs_work_when_no_trip_survives(spark, tmp_out):
+    trips(spark, {"trip_distance": -1.0}).write.parquet(f"{tmp_out}/trip_records.parquet")
+    zones(spark).write.parquet(f"{tmp_out}/zone_lookup.parquet")
+    assert batch.fact_trip(spark, tmp_out).count() == 0
+    assert batch.silver_trips_elapsed(spark, tmp_out).count() == 0
+    built = {r["table_name"]: r["row_count"] for r in jobs.star_schema_build(spark, tmp_out).collect()}
+    assert built["fact_trip"] == 0 and built["stg_trips"] == 1
+
+
+def test_writing_jobs_need_an_output_folder():
+    from tripyard.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["star-build", "anywhere"])

@@ -25,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", default=None, help="output folder (shared storage)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.job != "quality-suite" and not args.out:
+        parser.error(f"{args.job} needs --out")
     spark = build_session(args.master)
 
     from tripyard.plans import checks, jobs, merge

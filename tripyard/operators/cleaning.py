@@ -34,17 +34,6 @@ SILVER_ELAPSED_COLUMNS = ["vendor_id", "pickup_ts", "dropoff_ts", "pickup_date",
                           "pu_location_id", "do_location_id", "trip_distance", "fare_amount",
                           "tip_amount", "total_amount", "payment_type", "trip_duration_min"]
 
-def planner_sized_lookup(df: DataFrame) -> DataFrame:
-    """Mark the policy for lookup sides: Spark's size check decides the broadcast.
-
-    No hint is added: the planner broadcasts a side only when its estimated
-    size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution re-checks with the measured size of the materialized stage.
-    Beyond the threshold the join falls back to a shuffle join, so a lookup
-    that grows unexpectedly never overwhelms executor memory.
-    """
-    return df
-
 
 def known_zone_ids(zones: DataFrame, id_col: str = "location_id") -> DataFrame:
     """Non-NULL zone ids of the lookup, one column ``zone_key`` (repeats possible).
@@ -52,8 +41,7 @@ def known_zone_ids(zones: DataFrame, id_col: str = "location_id") -> DataFrame:
     Repeats are harmless on the build side of a semi join; lookups that must
     not multiply rows take :func:`distinct_zone_ids`.
     """
-    return planner_sized_lookup(zones.select(F.col(id_col).alias("zone_key"))
-                                  .where(F.col("zone_key").isNotNull()))
+    return zones.select(F.col(id_col).alias("zone_key")).where(F.col("zone_key").isNotNull())
 
 
 def distinct_zone_ids(zone_ids: DataFrame) -> DataFrame:

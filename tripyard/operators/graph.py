@@ -35,7 +35,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     Each node passes ``damping`` of its score along its out-edges in
     proportion to weight; the remaining mass (teleport, plus the share of
     nodes without out-edges) is spread uniformly, so scores always sum to 1.
-    Iterates until the L1 change of one round is at most ``tol``.
+    Iterates until the L1 change of one round is at most ``tol``, and raises
+    when ``max_iter`` rounds don't reach that.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -71,8 +72,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                     .agg(F.sum(F.abs(F.col("score") - F.col("_prev"))).alias("d")).first()["d"])
         ranks = nxt
         if delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"scores still change by {delta} after {done} rounds")
 
 
 def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
@@ -92,7 +93,7 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9) ->
                   .orderBy("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its undirected connected component.
 
     ``nodes`` has a column ``node``; ``edges`` columns ``src`` and ``dst``.
@@ -104,7 +105,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
+    while True:
         offered = (links.join(labels.withColumnRenamed("node", "src"), "src")
                         .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
         nxt = (labels.join(offered, "node", "left")
@@ -114,8 +115,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         changed = nxt.where(F.col("_changed")).limit(1).count()
         labels = nxt.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def zone_reachability(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:

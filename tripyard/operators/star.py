@@ -47,9 +47,7 @@ def dim_zone(staged_zones: DataFrame) -> DataFrame:
 
 def zone_names(dim: DataFrame) -> DataFrame:
     """One row per zone id (repeated identical rows merged), size-checked for broadcast."""
-    from tripyard.operators.cleaning import planner_sized_lookup
-
-    return planner_sized_lookup(dim.dropDuplicates(["zone_id"]))
+    return dim.dropDuplicates(["zone_id"])
 
 
 def pickup_dates(silver: DataFrame) -> DataFrame:

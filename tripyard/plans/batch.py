@@ -28,7 +28,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str, partition_col: str | N
         write_partitioned(df, path, partition_col)
     else:
         write_table(df, path)
-    out = spark.read.parquet(path).select(*df.columns)
+    out = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     if csv:
         write_single_csv(out, path + "_csv")
     return out.orderBy(*order) if order else out
@@ -60,9 +60,15 @@ def silver_trips_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid deduplicated trips held back because a zone is NULL or unknown, with the reason."""
-    m = TripModel(spark, tables_dir)
-    return stored(spark, cleaning.zone_quarantine(m.stg_trips, m.stg_zones), "zone_quarantine")
+    """Valid deduplicated trips held back because a zone is NULL or unknown, with the reason.
+
+    Written as a table of its own next to the silver trips.
+    """
+    m, home = TripModel(spark, tables_dir), new_work_dir(spark, "silver")
+    held_back = cleaning.zone_quarantine(m.stg_trips, m.stg_zones)
+    write_table(m.silver, f"{home}/silver_trips")
+    write_table(held_back, f"{home}/zone_quarantine")
+    return spark.read.schema(held_back.schema).parquet(f"{home}/zone_quarantine")
 
 
 def dim_zone(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,12 +19,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS
 from tripyard.operators.star import FACT_COLUMNS
 from tripyard.plans.model import TripModel, materialize
 from tripyard.sources.sinks import table_exists, write_partitioned
 
+#: What a late restatement changes of a trip.
+RESTATED_COLUMNS = ["payment_type", "tip_amount", "trip_distance", "passenger_count"]
 EMPTY_TARGET_CUTOFF = _dt.date(1900, 1, 1)
 
 
@@ -76,6 +79,22 @@ def load_or_upsert(spark: SparkSession, target_path: str, rows: DataFrame, key:
     return "upsert"
 
 
+def merge_state_path(fact_path: str) -> str:
+    """Where merged restatements of the fact at ``fact_path`` are remembered."""
+    return fact_path.rstrip("/") + "__merge_state"
+
+
+def with_restatements(spark: SparkSession, fact: DataFrame, state_path: str) -> DataFrame:
+    """Fact rows with the restated values that were merged earlier, so that a refresh keeps them."""
+    if not table_exists(spark, f"{state_path}/applied"):
+        return fact
+    applied = spark.read.parquet(f"{state_path}/applied").select(
+        "trip_sk", "pickup_date", F.lit(True).alias("_restated"), *[F.col(c).alias(f"_new_{c}") for c in RESTATED_COLUMNS])
+    return fact.join(applied, ["trip_sk", "pickup_date"], "left").select(*[
+        F.when(F.col("_restated"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in RESTATED_COLUMNS else F.col(c)
+        for c in FACT_COLUMNS])
+
+
 def refresh_fact(spark: SparkSession, target_path: str, fact: DataFrame,
                  cutoff: _dt.date | None = None) -> dict:
     """High-water-mark refresh of the fact at ``target_path`` from a full fact build.
@@ -85,7 +104,7 @@ def refresh_fact(spark: SparkSession, target_path: str, fact: DataFrame,
     with the same ``trip_sk`` or are added. The cutoff is also applied to the
     wall-clock pickup so Catalyst pushes it to the trip scan.
     """
-    fact = fact.select(*FACT_COLUMNS)
+    fact = with_restatements(spark, fact.select(*FACT_COLUMNS), merge_state_path(target_path))
     if not table_exists(spark, target_path) or \
             spark.read.parquet(target_path).limit(1).count() == 0:
         write_partitioned(fact, target_path, "pickup_date")
@@ -98,8 +117,10 @@ def refresh_fact(spark: SparkSession, target_path: str, fact: DataFrame,
     return {"mode": "upsert", "cutoff": cutoff, "partitions": n}
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+def read_fact(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored fact; with ``schema`` also one without any row, which has no file to tell its columns."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(*FACT_COLUMNS)
 
 
 def incremental_fact(spark: SparkSession, tables_dir: str, target_path: str,
@@ -108,7 +129,7 @@ def incremental_fact(spark: SparkSession, tables_dir: str, target_path: str,
     first = TripModel(spark, tables_dir, F.col("source_month") <= first_months_until)
     refresh_fact(spark, target_path, first.fact)
     refresh_fact(spark, target_path, TripModel(spark, tables_dir).fact, cutoff)
-    return read_fact(spark, target_path)
+    return read_fact(spark, target_path, first.fact.schema)
 
 
 def reload_silver_month(spark: SparkSession, tables_dir: str, silver_path: str, month: str) -> DataFrame:
@@ -147,7 +168,7 @@ def backfill_fact(spark: SparkSession, tables_dir: str, target_path: str,
         refresh_fact(spark, target_path, TripModel(spark, tables_dir,
                                                    F.col("source_month") <= month).fact)
         spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(progress_path)
-    return read_fact(spark, target_path)
+    return read_fact(spark, target_path, TripModel(spark, tables_dir).fact.schema)
 
 
 def fact_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators import quality, reports
 from tripyard.operators.star import FACT_COLUMNS
-from tripyard.plans.incremental import refresh_fact
+from tripyard.plans.incremental import read_fact, refresh_fact
 from tripyard.plans.model import TripModel
 from tripyard.session import new_work_dir
 from tripyard.sources.sinks import (
@@ -79,7 +79,7 @@ def run_gated_batch_job(spark: SparkSession, tables_dir: str, out_dir: str,
     silver_path, zones_path = f"{out_dir}/silver/trips", f"{out_dir}/silver/zones"
     write_partitioned(m.silver_elapsed, silver_path, "pickup_date")
     write_table(m.stg_zones.select("location_id", "borough", "zone"), zones_path)
-    silver = spark.read.parquet(silver_path)
+    silver = spark.read.schema(m.silver_elapsed.schema).parquet(silver_path)
     rows = landed + [("silver_trips", silver.count()),
                      ("silver_zones", spark.read.parquet(zones_path).count())]
     for name, report in (("daily_metrics", reports.daily_metrics(silver)),
@@ -120,20 +120,21 @@ def run_star_schema(spark: SparkSession, model: TripModel, warehouse: str) -> Da
     publish_view(model.stg_trips, "stg_trips")
     publish_view(model.stg_zones, "stg_zones")
     write_table(model.silver, paths["silver_trips"])
-    silver = spark.read.parquet(paths["silver_trips"])
+    silver = spark.read.schema(model.silver.schema).parquet(paths["silver_trips"])
     model.__dict__["silver"] = silver
     write_table(model.dim_zone, paths["dim_zone"])
     write_table(model.dim_date, paths["dim_date"])
     model.__dict__.pop("fact", None)
     refresh_fact(spark, paths["fact_trip"], model.fact)
-    fact = spark.read.parquet(paths["fact_trip"]).select(*FACT_COLUMNS)
+    fact = read_fact(spark, paths["fact_trip"], model.fact.schema)
     dim = spark.read.parquet(paths["dim_zone"])
     write_table(reports.daily_metrics(fact), paths["analytics_daily_metrics"])
     write_table(reports.top_routes(fact), paths["analytics_top_od_pairs_monthly"])
     write_table(reports.tip_rate(fact, dim), paths["analytics_tip_rate_borough_hour"])
     counts = [("stg_trips", "staging", spark.table("stg_trips").count()),
               ("stg_zones", "staging", spark.table("stg_zones").count())]
-    counts += [(name, layer, spark.read.parquet(paths[name]).count())
+    # An empty partitioned table has no file to take a schema from.
+    counts += [(name, layer, (fact if name == "fact_trip" else spark.read.parquet(paths[name])).count())
                for name, layer in STAR_TABLES if layer != "staging"]
     return _summary(spark, counts, "table_name string, layer string, row_count bigint")
 

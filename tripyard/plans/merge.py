@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from tripyard.operators.sequencing import sequence_within_groups
 from tripyard.operators.staging import STAGED_TRIP_COLUMNS
 from tripyard.operators.star import FACT_COLUMNS, trip_surrogate_key
-from tripyard.plans.incremental import upsert_partitions
+from tripyard.plans.incremental import RESTATED_COLUMNS, merge_state_path, read_fact, upsert_partitions
 from tripyard.plans.model import materialize
 from tripyard.sources.sinks import table_exists
 
-RESTATED_COLUMNS = ["payment_type", "tip_amount", "trip_distance", "passenger_count"]
-
 
 def stage_restatements(updates: DataFrame) -> DataFrame:
     """Typed restatements with ``trip_sk`` and the pickup date of the trip they correct."""
@@ -52,7 +50,7 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     count; nothing else changes. Only date partitions holding matched trips
     are rewritten.
     """
-    state_path = state_path or fact_path.rstrip("/") + "__merge_state"
+    state_path = state_path or merge_state_path(fact_path)
     applied_path, mark_path = f"{state_path}/applied", f"{state_path}/watermark"
     unmatched_path = f"{state_path}/unmatched"
     staged = stage_restatements(updates)
@@ -60,22 +58,26 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
         mark = spark.read.parquet(mark_path).first()["max_ingested_at"]
         if mark is not None:
             staged = staged.where(F.col("ingested_at") >= F.lit(mark))
-    winners = latest_restatements(staged)
+    feed = materialize(spark, staged.dropDuplicates(["update_id"]), "restatements")
+    # Only the fact partitions of the restated trips' dates are read: their
+    # distinct dates (bounded by the calendar) become a literal partition filter.
+    dates = [r[0] for r in feed.select("pickup_date").distinct().collect() if r[0] is not None]
+    winners = latest_restatements(feed)
     if table_exists(spark, applied_path):
-        applied = spark.read.parquet(applied_path).select(
+        applied = spark.read.parquet(applied_path).where(F.col("pickup_date").isin(dates)).select(
             "trip_sk", F.struct("ingested_at", "update_id").alias("_done"))
         winners = (winners.join(applied, "trip_sk", "left")
                           .where(F.col("_done").isNull()
                                  | (F.struct("ingested_at", "update_id") > F.col("_done")))
                           .drop("_done"))
-    winners = materialize(spark, winners, "restatement_winners")
-    # Only the fact partitions of the restated trips' dates are read: their
-    # distinct dates (bounded by the calendar) become a literal partition filter.
-    dates = [r[0] for r in winners.select("pickup_date").distinct().collect() if r[0] is not None]
     fact = (spark.read.parquet(fact_path).select(*FACT_COLUMNS)
                  .where(F.col("pickup_date").isin(dates)))
     keys = fact.select("trip_sk", "pickup_date")
-    unmatched = winners.join(keys, ["trip_sk", "pickup_date"], "left_anti")
+    # Every restatement without a trip is set aside, not only the latest, and once.
+    unmatched = feed.join(keys, ["trip_sk", "pickup_date"], "left_anti").select(
+        "trip_sk", "pickup_date", "ingested_at", "update_id", *RESTATED_COLUMNS)
+    if table_exists(spark, unmatched_path):
+        unmatched = unmatched.join(spark.read.parquet(unmatched_path).select("update_id"), "update_id", "left_anti")
     unmatched.write.mode("append").parquet(unmatched_path)
     wins = winners.select("trip_sk", "pickup_date", *[F.col(c).alias(f"_new_{c}")
                                                       for c in RESTATED_COLUMNS],
@@ -87,14 +89,15 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     new_rows = matched.select(*[F.col(f"_new_{c}").alias(c) if c in RESTATED_COLUMNS else F.col(c)
                                 for c in FACT_COLUMNS])
     n = upsert_partitions(spark, fact_path, new_rows, ["trip_sk"], "pickup_date")
-    versions = matched.select("trip_sk", "pickup_date", "ingested_at", "update_id")
+    versions = matched.select("trip_sk", "pickup_date", "ingested_at", "update_id",
+                              *[F.col(f"_new_{c}").alias(c) for c in RESTATED_COLUMNS])
     if table_exists(spark, applied_path):
         upsert_partitions(spark, applied_path, versions, ["trip_sk"], "pickup_date")
     else:
         versions.write.mode("overwrite").partitionBy("pickup_date").parquet(applied_path)
     # The watermark is written last: a run stopped before it simply replays,
     # and replaying applies the same winners again.
-    mark = staged.agg(F.max("ingested_at").alias("max_ingested_at"))
+    mark = feed.agg(F.max("ingested_at").alias("max_ingested_at"))
     if table_exists(spark, mark_path):
         old = spark.read.parquet(mark_path).first()["max_ingested_at"]
         mark = mark.select(F.greatest("max_ingested_at", F.lit(old)).alias("max_ingested_at")) \
@@ -115,7 +118,7 @@ def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact_path = new_work_dir(spark, "fact_merge")
     write_partitioned(m.fact, fact_path, "pickup_date")
     merge_restatements(spark, fact_path, m.tables.updates)
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return read_fact(spark, fact_path, m.fact.schema)
 
 
 def trip_versions(fact: DataFrame, updates: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
         write_partitioned(df, path, partition_col)
     else:
         write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class TripModel:

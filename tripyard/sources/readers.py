@@ -6,6 +6,7 @@ filters into the Parquet scan of whatever a caller selects later.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,11 +93,17 @@ def read_landed_trip_folder(spark: SparkSession, folder: str,
     Suits thousands of files better than a union of per-file scans: the file
     month comes from the hidden ``_metadata.file_path`` column: the last
     ``yyyy-MM`` in the path that is not part of a longer token, so a month in a
-    folder or in a file name both work.
+    folder or in a file name both work. Raises when a file has no month in its
+    path or lacks a declared column.
     """
     raw_schema = T.StructType([f for f in TRIP_RECORD_SCHEMA.fields
                                if f.name not in ("source_month", "ingested_at")])
     df = spark.read.option("recursiveFileLookup", True).parquet(folder)
+    # The scan takes its columns from one file and would fill those that others lack with NULLs.
+    for file in df.inputFiles():
+        if not re.match(month_pattern, file):
+            raise ValueError(f"{file}: no month in the path")
+        conform(spark.read.parquet(file), raw_schema, file)
     return (conform(df.select("*", F.col("_metadata.file_path").alias("_file")),
                     T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType())]),
                     "trip folder")

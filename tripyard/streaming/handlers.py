@@ -26,6 +26,7 @@ from tripyard.operators.cleaning import (
 )
 from tripyard.operators.staging import stage_trips, stage_trips_narrow, stage_trips_with_ingestion
 from tripyard.plans.merge import merge_restatements
+from tripyard.sources.schemas import TRIP_UPDATE_SCHEMA
 from tripyard.sources.sinks import table_exists, write_partitioned
 from tripyard.streaming.sources import require_declared_columns
 
@@ -107,6 +108,8 @@ class SilverMerge:
         spark = self.spark
         if not self.reports:
             return
+        if not table_exists(spark, self.path("silver")):
+            return  # no trip with known zones yet
         silver = spark.read.parquet(self.path("silver"))
         touched = silver.where(F.col("pickup_date").isin(dates))
         if "daily_metrics" in self.reports:
@@ -142,7 +145,7 @@ class RestatementMerge:
         self.spark, self.fact_path, self.state_path = spark, fact_path, state_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merge_restatements(self.spark, self.fact_path, batch, self.state_path)
+        merge_restatements(self.spark, self.fact_path, require_declared_columns(batch, TRIP_UPDATE_SCHEMA), self.state_path)
 
 
 def running_gate_counts(stream: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def require_declared_columns(batch: DataFrame, schema=TRIP_RECORD_SCHEMA) -> Dat
 
 
 def update_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed restatement files as a stream, oldest file first."""
+    """Landed restatement files as a stream, oldest file first, with each row's file as for trips."""
     return (spark.readStream.schema(TRIP_UPDATE_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+            .parquet(landing)
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
