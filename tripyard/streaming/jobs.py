@@ -3,7 +3,8 @@
 Each function starts a query that processes every file available now, in
 landing order, and stops; calling it again with the same checkpoint resumes
 with the files that landed since. Pass ``until_caught_up=False`` to keep the
-query running instead.
+query running instead. ``files_per_batch`` bounds how many files one micro-batch
+takes; the more, the less often a date's stored partition is rewritten.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from tripyard.streaming.handlers import (
     gate_counts_by_check,
     running_gate_counts,
 )
-from tripyard.streaming.sources import run_batches, trip_file_stream, update_file_stream
+from tripyard.streaming.sources import FILES_PER_BATCH, run_batches, trip_file_stream, update_file_stream
 
 
 def ingest_bronze(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
-                  until_caught_up: bool = True) -> StreamingQuery:
+                  until_caught_up: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append every landed trip row, staged and with ``ingested_at``, to bronze exactly once."""
-    return run_batches(trip_file_stream(spark, landing), BronzeAppend(bronze_path), checkpoint,
+    return run_batches(trip_file_stream(spark, landing, files_per_batch), BronzeAppend(bronze_path), checkpoint,
                        until_caught_up=until_caught_up)
 
 
@@ -41,7 +42,7 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 def maintain_silver(spark: SparkSession, landing: str, zones: DataFrame, out_dir: str,
                     checkpoint: str, quarantine: bool = False, reports: tuple[str, ...] = (),
-                    until_caught_up: bool = True) -> StreamingQuery:
+                    until_caught_up: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep silver (and optionally the quarantine and reports) current as trip files land.
 
     ``zones`` is the staged zone lookup (static). Tables are written below
@@ -49,7 +50,7 @@ def maintain_silver(spark: SparkSession, landing: str, zones: DataFrame, out_dir
     ``hourly_windows``, ``top_routes``.
     """
     handler = SilverMerge(spark, zones, out_dir, quarantine, reports)
-    return run_batches(trip_file_stream(spark, landing), handler, checkpoint,
+    return run_batches(trip_file_stream(spark, landing, files_per_batch), handler, checkpoint,
                        until_caught_up=until_caught_up)
 
 
@@ -64,9 +65,9 @@ def read_silver(spark: SparkSession, out_dir: str, name: str = "silver") -> Data
 
 
 def maintain_gate_counts(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
-                         until_caught_up: bool = True) -> StreamingQuery:
+                  until_caught_up: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep running staging-gate violation counts per file month (state in the checkpoint)."""
-    return run_batches(running_gate_counts(trip_file_stream(spark, landing)),
+    return run_batches(running_gate_counts(trip_file_stream(spark, landing, files_per_batch)),
                        CountsUpsert(counts_path), checkpoint, output_mode="update",
                        until_caught_up=until_caught_up)
 
@@ -76,9 +77,9 @@ def read_gate_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def merge_restatement_stream(spark: SparkSession, landing: str, fact_path: str, state_path: str,
-                             checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
+                             checkpoint: str, until_caught_up: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Merge landed restatement files into the stored fact, micro-batch by micro-batch."""
-    return run_batches(update_file_stream(spark, landing),
+    return run_batches(update_file_stream(spark, landing, files_per_batch),
                        RestatementMerge(spark, fact_path, state_path), checkpoint,
                        until_caught_up=until_caught_up)
 

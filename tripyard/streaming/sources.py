@@ -13,9 +13,11 @@ from tripyard.sources.schemas import TRIP_RECORD_SCHEMA, TRIP_UPDATE_SCHEMA
 
 
 SOURCE_FILE = "_source_file"
+#: Files that one micro-batch takes unless the caller says otherwise.
+FILES_PER_BATCH = 200
 
 
-def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def trip_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Landed trip files as a stream, oldest file first, with the declared raw schema.
 
     Each row carries the path of its file in ``_source_file`` so a handler can
@@ -31,7 +33,7 @@ def require_declared_columns(batch: DataFrame, schema=TRIP_RECORD_SCHEMA) -> Dat
     """Fail the micro-batch when one of its files lacks a declared column.
 
     A stream scan fills a missing column with NULLs; this reads the footers of
-    the batch's files (a handful per micro-batch) and raises instead. Returns
+    the batch's files (at most as many as the micro-batch may take) and raises instead. Returns
     the batch without the file column.
     """
     spark = batch.sparkSession
@@ -40,7 +42,7 @@ def require_declared_columns(batch: DataFrame, schema=TRIP_RECORD_SCHEMA) -> Dat
     return batch.drop(SOURCE_FILE)
 
 
-def update_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def update_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Landed restatement files as a stream, oldest file first, with each row's file as for trips."""
     return (spark.readStream.schema(TRIP_UPDATE_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
