@@ -71,6 +71,17 @@ def test_links_connect_all_close_fingerprints(spark):
     assert got == want
 
 
+def test_crowded_values_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tripyard.llm.simhash.BLOCK", 8)
+    rng = random.Random(9)
+    # Most share their low half; each has a far neighbour only through others.
+    values = {rng.getrandbits(31) << 32 | rng.choice([77, 77, 77, 78, 5]) for _ in range(150)}
+    values |= {v ^ 1 << rng.randrange(32, 63) ^ 1 << rng.randrange(32, 63) for v in list(values)[:80]}
+    want = groups_of(values, lambda a, b: (a ^ b).bit_count() <= 4)
+    links = simhash_links(spark.createDataFrame([(v,) for v in values], "simhash long"))
+    assert {v: v for v in values} | {r.node: r.component for r in connected_components(links).collect()} == want
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     rows = connected_components(links).collect()

@@ -25,7 +25,7 @@ from tripyard.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Fingerprints under one value that are compared in one piece of work.
+#: Fingerprints in a block, about.
 BLOCK = 2048
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,24 +101,26 @@ def simhash_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> Data
     """Links (src, dst) that connect all fingerprints within ``max_distance`` bits.
 
     Takes distinct fingerprints in column ``simhash``. Pairs that other links
-    already connect may be left out. A value under which very many fingerprints
-    are filed is cut into blocks, and each pair of blocks is compared on its own.
+    already connect may be left out. Where very many fingerprints are filed under
+    one value, their hashes deal them into blocks, and each pair of blocks is
+    compared on its own.
     """
     radius = (max_distance // 2 + 1) // 2
     low, high = F.col("simhash").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("simhash", 32)
     # The two halves' values must not meet: those of the low half stay apart through bit 33.
     keys = F.concat(_ball(low.bitwiseOR(F.lit(1 << 33)), radius), _ball(high, radius))
     filed = distinct.select("simhash", F.explode(keys).alias("key"))
-    together = Window.partitionBy("key").orderBy("simhash")
-    everyone = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filed = (filed.withColumn("n", F.count("*").over(everyone)).withColumn("place", F.row_number().over(together))
-             .where("n > 1"))
-    own, blocks = F.floor((F.col("place") - 1) / BLOCK), F.ceil(F.col("n") / BLOCK)
+    crowded = (filed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+               .select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    own = F.pmod(F.xxhash64("simhash"), blocks)
     pieces = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
                          lambda other: F.least(own, other) * blocks + F.greatest(own, other))
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (filed.select("simhash", "key", F.explode(pieces).alias("piece"))
-            .repartition(partitions, "key", "piece").sortWithinPartitions("key", "piece")
+    return (filed.join(crowded, "key", "left").select("simhash", "key", F.explode(pieces).alias("piece"))
+            .repartition(partitions, "key", "piece")
+            .withColumn("n", F.count("*").over(Window.partitionBy("key", "piece"))).where("n > 1").drop("n")
+            .sortWithinPartitions("key", "piece")
             .mapInPandas(lambda frames: _links(frames, max_distance), "src long, dst long").distinct())
 
 
