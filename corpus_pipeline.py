@@ -21,16 +21,23 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates, and those without an id."""
-    groups = simhash.near_duplicate_groups(docs)
-    spare = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates.
+
+    It is the one with the smallest id; of rows that repeat this id, only one
+    stays. Documents without an id stay only where their whole group has none.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    ranked = stored(docs.withColumn("_rank", rank), "ranked")
+    groups = simhash.near_duplicate_groups(ranked, doc_id="_rank")
+    spare = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_rank"))
+    return ranked.join(spare, "_rank", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that repeat a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Leaves out documents that repeat a benchmark item, also those without an id or with a repeated one."""
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    leaks = decontamination.benchmark_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id="_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert sorted(kept) == [*range(40), 103, 104]
     assert kept[103].text.endswith(" mail [EMAIL]") and kept[103].n_chars == len(kept[103].text)
     assert kept[5].text == words(5) and len({r.position for r in kept.values()}) == 42
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    text = lambda k, n=80: " ".join(f"w{k}x{i}" for i in range(n))
+    item = text("bench", 20)
+    rows = [(1, text(1)), (1, text(1)), (1, text(2)), (None, text(1)), (None, text(3)), (None, text(3)), (4, None), (None, "")]
+    leaking = [(7, text(7) + " " + item), (7, text(8)), (None, text(9) + " " + item), (None, text(10))]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, table(rows), str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, text(1)), (1, text(2)), (None, text(3)), (4, None)]))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.without_benchmark(spark, table(leaking + rows[:1]), str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(7, text(8)), (None, text(10)), (1, text(1))}
