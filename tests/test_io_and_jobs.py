@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, trips, zones
+from tests.rows import at, trips, write_tables, zones
 from tripyard.operators import graph, models
 from tripyard.operators.staging import stage_zones
 from tripyard.plans import batch, incremental, jobs
@@ -130,7 +128,6 @@ def test_demand_clusters_and_anomaly_scores(spark, data_root):
 def test_gated_job_query_reports_gate_failure(spark, small_dir):
     out = {r["output_name"]: r["gate_failed"] for r in jobs.gated_batch_job(spark, small_dir).collect()}
     assert out == {"raw_trips": True, "raw_zones": True}
-    assert not os.path.exists("/nonexistent")
 
 
 def test_folder_scan_refuses_incomplete_files(spark, tmp_out):
@@ -151,6 +148,46 @@ def test_jobs_work_when_no_trip_survives(spark, tmp_out):
     assert built["fact_trip"] == 0 and built["stg_trips"] == 1
 
 
+def test_jobs_read_monthly_files_and_a_csv_lookup(spark, tmp_out):
+    landed = trips(spark, at("2024-01-05 08:00:00"), at("2024-01-31 23:55:00", source_month="2024-02"),
+                   at("2024-02-03 09:00:00", DOLocationID=3, source_month="2024-02"),
+                   at("2024-02-03 09:00:00", DOLocationID=99, source_month="2024-02"))
+    lookup = zones(spark, extra=[(4, "Unknown", "N/A", None)])
+    folder = write_tables(f"{tmp_out}/tables", landed, lookup)
+    for month in ("2024-01", "2024-02"):
+        (landed.where(F.col("source_month") == month).drop("source_month", "ingested_at")
+               .write.parquet(f"{tmp_out}/monthly/trips_{month}.parquet"))
+    lookup.coalesce(1).write.option("header", True).csv(f"{tmp_out}/zones_csv")
+    files = readers.TripTables(spark, f"{tmp_out}/none", f"{tmp_out}/monthly", f"{tmp_out}/zones_csv")
+    assert files.trips.where("ingested_at is null").count() == 0
+
+    built = [rows(jobs.run_star_schema(spark, TripModel(spark, tables), f"{tmp_out}/star{i}"))
+             for i, tables in enumerate((folder, files))]
+    assert built[0] == built[1]
+    for table in ("silver/silver_trips", "marts/fact_trip", "marts/dim_zone"):
+        one, other = (rows(spark.read.parquet(f"{tmp_out}/star{i}/{table}")) for i in range(2))
+        assert one == other and one
+    gated = [rows(jobs.run_gated_batch_job(spark, tables, f"{tmp_out}/gated{i}"))
+             for i, tables in enumerate((folder, files))]
+    assert gated[0] == gated[1] and ("raw_trips", 4, False) in gated[0]
+    one, other = (rows(spark.read.parquet(f"{tmp_out}/gated{i}/raw/raw_trips").drop("ingested_at")) for i in range(2))
+    assert one == other
+    assert rows(spark.read.parquet(f"{tmp_out}/gated1/raw/raw_zones")) == rows(lookup)
+
+
+def test_quality_suite_sets_the_exit_status(spark, tmp_out, capsys):
+    from tripyard.__main__ import main
+
+    good = write_tables(f"{tmp_out}/good", trips(spark, at("2024-01-05 08:00:00")), zones(spark))
+    assert main(["quality-suite", good]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 21 and all(line.endswith(": 0") for line in lines)
+    far = write_tables(f"{tmp_out}/far", trips(spark, at("2024-01-05 08:00:00", trip_distance=100.5)), zones(spark))
+    assert main(["quality-suite", far]) == 1
+    assert [line for line in capsys.readouterr().out.splitlines() if not line.endswith(": 0")] == [
+        "stg_trips.trip_distance distance_range: 1"]
+
+
 def test_writing_jobs_need_an_output_folder():
     from tripyard.__main__ import main
 

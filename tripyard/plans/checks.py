@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import audit, quality, reports
 from tripyard.plans.model import TripModel
+from tripyard.sources.readers import TripTables
 
 
 def _star_tables(m: TripModel) -> dict[str, DataFrame]:
@@ -67,9 +68,9 @@ def dq_duration_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duration_out_of_range(TripModel(spark, tables_dir).stg_trips)
 
 
-def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, tables: str | TripTables) -> DataFrame:
     """All 21 declared data tests after a full build, with failure counts."""
-    return quality.quality_suite(_star_tables(TripModel(spark, tables_dir)))
+    return quality.quality_suite(_star_tables(TripModel(spark, tables)))
 
 
 def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tripyard.operators.star import FACT_COLUMNS
 from tripyard.plans.incremental import read_fact, refresh_fact
 from tripyard.plans.model import TripModel
 from tripyard.session import new_work_dir
+from tripyard.sources.readers import TripTables
 from tripyard.sources.sinks import (
     publish_view,
     write_partitioned,
@@ -35,27 +36,32 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def land_raw(spark: SparkSession, tables_dir: str, raw_dir: str) -> list[tuple[str, int]]:
-    """Write unchanged Parquet copies of the trip and zone inputs, replacing earlier copies.
+def land_raw(spark: SparkSession, tables: str | TripTables, raw_dir: str) -> list[tuple[str, int]]:
+    """Write Parquet copies of the trip and zone inputs, replacing earlier copies.
 
-    The copies keep every column, type, NULL and repeated row of the input.
+    Copies of Parquet tables keep every column, type, NULL and repeated row.
+    Monthly trip files and a CSV lookup are landed with the declared columns
+    and types, so that what they hold can be read like the Parquet tables.
     """
+    tables = TripTables.of(spark, tables)
+    trips = tables.trips if tables.trip_files else spark.read.parquet(tables.path("trip_records"))
+    zones = tables.zones if tables.zone_csv else spark.read.parquet(tables.path("zone_lookup"))
     out = []
-    for name, source in (("raw_trips", "trip_records"), ("raw_zones", "zone_lookup")):
+    for name, source in (("raw_trips", trips), ("raw_zones", zones)):
         path = f"{raw_dir}/{name}"
-        write_table(spark.read.parquet(f"{tables_dir.rstrip('/')}/{source}.parquet"), path)
+        write_table(source, path)
         out.append((name, spark.read.parquet(path).count()))
     return out
 
 
-def raw_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_landing(spark: SparkSession, tables: str | TripTables, out_dir: str | None = None) -> DataFrame:
     """Land raw copies and report their row counts."""
     out_dir = out_dir or new_work_dir(spark, "raw_landing")
-    return _summary(spark, land_raw(spark, tables_dir, f"{out_dir}/raw"),
+    return _summary(spark, land_raw(spark, tables, f"{out_dir}/raw"),
                     "output_name string, row_count bigint")
 
 
-def run_gated_batch_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def run_gated_batch_job(spark: SparkSession, tables: str | TripTables, out_dir: str,
                         raise_on_failure: bool = True, min_duration: float = 0.0,
                         max_duration: float = 300.0) -> DataFrame:
     """Land, stage, gate, clean, then write silver and two reports as Parquet and CSV.
@@ -66,8 +72,8 @@ def run_gated_batch_job(spark: SparkSession, tables_dir: str, out_dir: str,
     Silver is computed once and read back for every later output.
     """
     schema = "output_name string, row_count bigint, gate_failed boolean"
-    landed = land_raw(spark, tables_dir, f"{out_dir}/raw")
-    m = TripModel(spark, tables_dir)
+    landed = land_raw(spark, tables, f"{out_dir}/raw")
+    m = TripModel(spark, tables)
     checks = quality.gate_checks(min_duration, max_duration)
     try:
         quality.enforce_gate(m.stg_trips_narrow, "stg_trips", checks)

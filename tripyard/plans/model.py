@@ -33,15 +33,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
 
 
 class TripModel:
-    """Staging, silver, star schema and reports over one folder of landed tables.
+    """Staging, silver, star schema and reports over landed tables.
+
+    ``tables`` is the folder that holds them, or a ``TripTables`` where some
+    come in another form.
 
     ``month_filter`` restricts the trip rows read (by file month) before
     anything else, e.g. ``F.col('source_month') <= '2024-03'``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, month_filter=None):
+    def __init__(self, spark: SparkSession, tables: str | TripTables, month_filter=None):
         self.spark = spark
-        self.tables = TripTables(spark, tables_dir)
+        self.tables = TripTables.of(spark, tables)
         self.month_filter = month_filter
 
     @property

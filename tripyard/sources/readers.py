@@ -86,15 +86,16 @@ def read_monthly_trip_files(spark: SparkSession, files: Mapping[str, str]) -> Da
 
 
 def read_landed_trip_folder(spark: SparkSession, folder: str,
-                            month_pattern: str = r".*(?<![0-9A-Za-z])(\d{4}-\d{2})(?![0-9A-Za-z-])"
-                            ) -> DataFrame:
+                            month_pattern: str = r".*(?<![0-9A-Za-z])(\d{4}-\d{2})(?![0-9A-Za-z-])",
+                            landing_time: bool = False) -> DataFrame:
     """One scan over a folder of monthly files, the month taken from each file's path.
 
     Suits thousands of files better than a union of per-file scans: the file
     month comes from the hidden ``_metadata.file_path`` column: the last
     ``yyyy-MM`` in the path that is not part of a longer token, so a month in a
     folder or in a file name both work. Raises when a file has no month in its
-    path or lacks a declared column.
+    path or lacks a declared column. With ``landing_time``, ``ingested_at`` is
+    when the row's file was written.
     """
     raw_schema = T.StructType([f for f in TRIP_RECORD_SCHEMA.fields
                                if f.name not in ("source_month", "ingested_at")])
@@ -104,29 +105,51 @@ def read_landed_trip_folder(spark: SparkSession, folder: str,
         if not re.match(month_pattern, file):
             raise ValueError(f"{file}: no month in the path")
         conform(spark.read.parquet(file), raw_schema, file)
-    return (conform(df.select("*", F.col("_metadata.file_path").alias("_file")),
-                    T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType())]),
-                    "trip folder")
-            .withColumn("source_month", F.regexp_extract("_file", month_pattern, 1))
-            .drop("_file"))
+    tagged = (conform(df.select("*", F.col("_metadata.file_path").alias("_file"),
+                                F.col("_metadata.file_modification_time").alias("_written")),
+                      T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType()),
+                                                        T.StructField("_written", T.TimestampType())]),
+                      "trip folder")
+              .withColumn("source_month", F.regexp_extract("_file", month_pattern, 1)))
+    if landing_time:
+        tagged = tagged.withColumn("ingested_at", F.col("_written"))
+    return tagged.drop("_file", "_written")
 
 
 class TripTables:
-    """The three landed inputs of one folder: trips, zones and restatements."""
+    """The landed inputs: trips, zones and restatements.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each is a Parquet table in ``folder`` unless it is given in another form:
+    ``trip_files`` is a folder of monthly trip files, whose rows count as
+    ingested when their file was written, and ``zone_csv`` a CSV zone lookup.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, trip_files: str | None = None,
+                 zone_csv: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.trip_files = trip_files
+        self.zone_csv = zone_csv
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: str | TripTables) -> TripTables:
+        """``tables`` itself, or the tables of the folder it names."""
+        return tables if isinstance(tables, cls) else cls(spark, tables)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     @property
     def trips(self) -> DataFrame:
+        if self.trip_files:
+            return conform(read_landed_trip_folder(self.spark, self.trip_files, landing_time=True),
+                           TRIP_RECORD_SCHEMA, "trip files")
         return read_trip_records(self.spark, self.path("trip_records"))
 
     @property
     def zones(self) -> DataFrame:
+        if self.zone_csv:
+            return conform(read_zone_csv(self.spark, self.zone_csv), ZONE_LOOKUP_SCHEMA, "zone CSV")
         return read_zone_lookup(self.spark, self.path("zone_lookup"))
 
     @property
