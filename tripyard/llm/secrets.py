@@ -17,9 +17,16 @@ from tripyard.llm.common import regex_spans, stored
 KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 ASSIGN = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 STRICT = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}"}
+#: A random-looking part has a digit, a capital and a small letter.
+_MIXED = r"(?=[A-Za-z+/_-]{0,60}[0-9])(?=[a-z0-9+/_-]{0,60}[A-Z])(?=[A-Z0-9+/_-]{0,60}[a-z])"
+#: One such part of 20 characters, or two side by side in a token of 20.
+_RANDOM = rf"{_MIXED}(?:[A-Za-z0-9+/_-]{{20}}|(?=[A-Za-z0-9+/_.=-]{{20}})[A-Za-z0-9+/_-]++={{0,2}}+\.{_MIXED})"
 WEAK = {
-    "identifier": r"(?<![A-Za-z0-9_])(?:ASIA|AGPA|AIDA|AROA|GOOG)[A-Z0-9]{12,}|(?i:client_?id|account|user(?:name)?|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}",
-    "secret": r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_-]{0,60}[0-9])(?=[^A-Z\s]{0,60}[A-Z])(?=[^a-z\s]{0,60}[a-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=.-])",
+    "identifier": r"(?<![A-Za-z0-9_])(?:ASIA|AGPA|AIDA|AROA|GOOG)[A-Z0-9]{12,}|(?i:client_?id|account(?:_?(?:name|id))?|user(?:_?(?:name|id))?|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}",
+    # Whole tokens of one or more parts with dots between them, but not the host and path of an address.
+    "secret": r"(?<![A-Za-z0-9+/_-])(?<![A-Za-z0-9+/_=-]\.)(?!//[A-Za-z0-9+/_-]*+\.)"
+              rf"(?=(?:(?!{_RANDOM})[A-Za-z0-9+/_-]++={{0,2}}+\.)*+{_RANDOM})"
+              r"[A-Za-z0-9+/_-]++(?:={0,2}+\.[A-Za-z0-9+/_-]++)*+={0,2}+(?![A-Za-z0-9+/_=-])",
     "endpoint": r"(?i:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp)://[A-Za-z0-9.-]+(?::[0-9]+)?",
 }
 _NEEDS = {"identifier": "[:=]|[A-Z]{4}[A-Z0-9]{12}", "endpoint": "://"}
@@ -40,17 +47,19 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
     its own stretch and both next to it, so parts meet by equality and only
     near ones do. Which kinds occur where is all that has to be known, so each
     stretch keeps its first and last part of a kind besides the weak parts.
+    Parts marked ``named`` are identifiers with a random-looking value, and
+    those values: they don't complement each other.
     """
     role = F.when(F.col("part.kind").isin("access", "identifier"), "who").when(F.col("part.kind") == "endpoint", "where").otherwise("what")
     parts = parts.withColumn("role", role).withColumn("stretch", F.floor(F.col("part.start") / scope))
-    there = (parts.groupBy("row", "stretch", F.col("role").alias("other"))
+    there = (parts.groupBy("row", "stretch", F.col("role").alias("other"), F.col("named").alias("other_named"))
              .agg(F.min("part.start").alias("first"), F.max("part.start").alias("last")))
     weak = parts.where(F.col("part.rank") >= len(STRICT))
     looked = weak.withColumn("stretch", F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])))
     start = F.col("part.start")
     # In the stretch before, the last part is the nearest; in the one after, the first is.
     near = (F.col("last").between(start - scope, start + scope)) | (F.col("first").between(start - scope, start + scope))
-    met = looked.join(there, ["row", "stretch"]).where((F.col("role") != F.col("other")) & near)
+    met = looked.join(there, ["row", "stretch"]).where((F.col("role") != F.col("other")) & ~(F.col("named") & F.col("other_named")) & near)
     # A secret needs its owner or its place; those two alone give nothing away.
     return met.where((F.col("role") == "what") | (F.col("other") == "what")).select("row", "part").distinct()
 
@@ -70,7 +79,10 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
     apart = F.filter("maybe", lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     found = stored(df.select("doc_id", "sure", F.when(F.size("maybe") > 0, apart).otherwise(F.col("maybe")).alias("maybe"),
                              F.monotonically_increasing_id().alias("row")), "secret-parts")
-    parts = found.where(F.size("maybe") > 0).select("row", F.explode(F.concat("sure", "maybe")).alias("part"))
+    named = F.exists("maybe", lambda m: (F.greatest(m["rank"], F.col("part.rank")) == KINDS.index("secret")) & (
+        F.least(m["rank"], F.col("part.rank")) == KINDS.index("identifier")) & (m["start"] < F.col("part.end")) & (F.col("part.start") < m["end"]))
+    parts = (found.where(F.size("maybe") > 0).select("row", "maybe", F.explode(F.concat("sure", "maybe")).alias("part"))
+             .select("row", "part", named.alias("named")))
     linked = _linked(parts, scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
     return found.join(linked, "row", "left").select("doc_id", F.sort_array(
         F.when(F.col("linked").isNull(), F.col("sure")).otherwise(F.concat("sure", "linked"))).alias("secrets"))
