@@ -1,6 +1,7 @@
 """Fingerprints, near-duplicate groups and benchmark leaks against brute force."""
 
 import random
+from itertools import combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -112,3 +113,17 @@ def test_leaks_tolerate_two_changed_words_in_thirteen(spark):
     found = benchmark_leaks(docs, benchmark).collect()
     assert sorted(r.doc_id for r in found) == [i for i in range(60) if i % 4 <= 2]
     assert all(r.item_id == 1 and r.first_word == r.doc_id and r.same_words == 13 - r.doc_id % 4 for r in found)
+
+
+def test_leaks_of_short_items(spark):
+    # Every way to change up to two words of items of 9 to 12 words, and shorter items as they are or with one word changed.
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (1, 4, 8, 9, 10, 11, 12)}
+    rows, leaking = [], set()
+    for n, item in items.items():
+        for changed in [(), *combinations(range(n), 1), *combinations(range(n), 2)]:
+            if not changed or n >= 9:
+                leaking.add((len(rows), n, 2, n - len(changed)))
+            rows.append((len(rows), " ".join(["so", "then", *("changed" if i in changed else word for i, word in enumerate(item)), "end"])))
+    benchmark = spark.createDataFrame([(n, " ".join(item) + "?") for n, item in items.items()], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.same_words) for r in found} == leaking and len(found) == len(leaking)
