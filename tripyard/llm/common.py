@@ -58,7 +58,7 @@ def regex_spans(df: DataFrame, text: str, pattern: str, out: str, needs: str = "
 
     Column ``out`` is an array of (start, end, match, before): code-point
     offsets with an exclusive end, the matched text, and up to 40 characters
-    between the previous match and this one. ``needs`` is a pattern that is
+    before it, earlier matches included. ``needs`` is a pattern that is
     quick to look for and occurs in every text with a match; others aren't searched.
     """
     found, gaps = f"_{out}_found", f"_{out}_gaps"
@@ -68,11 +68,14 @@ def regex_spans(df: DataFrame, text: str, pattern: str, out: str, needs: str = "
     df = df.withColumn(gaps, F.when(F.size(found) > 0, F.split(text, pattern, -1)))
     ends = running(F.zip_with(F.slice(gaps, 1, F.size(found)), found,
                                      lambda gap, match: (F.char_length(gap) + F.char_length(match)).cast("long")))
-    df = df.withColumn(f"_{out}_ends", F.when(F.size(found) > 0, ends))
+    # Ends of the pieces of text up to each match; 40 of them reach back far enough.
+    tails = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.right(F.concat(F.right(gap, F.lit(40)), match), F.lit(40)))
+    df = df.withColumns({f"_{out}_ends": F.when(F.size(found) > 0, ends), f"_{out}_tails": F.when(F.size(found) > 0, tails)})
+    earlier = lambda i: F.array_join(F.slice(f"_{out}_tails", F.greatest(i - 39, F.lit(1)), F.least(i, F.lit(40))), "")
     spans = F.transform(found, lambda match, i: F.struct(
         (F.get(f"_{out}_ends", i) - F.char_length(match)).alias("start"), F.get(f"_{out}_ends", i).alias("end"),
-        match.alias("match"), F.right(F.get(gaps, i), F.lit(40)).alias("before")))
-    return df.withColumn(out, F.when(F.size(found) > 0, spans).otherwise(empty)).drop(found, gaps, f"_{out}_ends")
+        match.alias("match"), F.right(F.concat(earlier(i), F.right(F.get(gaps, i), F.lit(40))), F.lit(40)).alias("before")))
+    return df.withColumn(out, F.when(F.size(f"_{out}_tails") > 0, spans).otherwise(empty)).drop(found, gaps, f"_{out}_ends", f"_{out}_tails")
 
 
 def span_text(spans: Column) -> Column:

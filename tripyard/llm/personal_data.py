@@ -107,6 +107,11 @@ def with_candidates(docs: DataFrame, text: str = "text", out: str = "candidates"
     return df.drop("_strict", "_sure", "_second", *[f"_{k}" for k in KINDS], *[f"_loose_{k}" for k in LOOSE])
 
 
+def _speaks(vote: str, evidence: float) -> float:
+    """What a vote adds to the log-odds: a labeler may prove useless, but its yes is never a no, nor the reverse."""
+    return max(0.0, evidence) if vote == "+" else min(0.0, evidence) if vote == "-" else evidence
+
+
 def _reliable(counts: Iterable[tuple[str, int]], rounds: int = 50) -> dict[str, float]:
     """Probability that a candidate with given votes is personal data, by expectation-maximisation."""
     counts = defaultdict(int, {votes: sum(n for v, n in counts if v == votes) for votes in {v for v, _ in counts}})
@@ -120,7 +125,7 @@ def _reliable(counts: Iterable[tuple[str, int]], rounds: int = 50) -> dict[str,
                     seen[truth, labeler, vote] += n * share
         for votes in counts:
             odds = math.log(totals[1] / totals[0]) + sum(
-                math.log(seen[1, i, v] / (totals[1] + 0.5) * (totals[0] + 0.5) / seen[0, i, v]) for i, v in enumerate(votes[1:]))
+                _speaks(v, math.log(seen[1, i, v] / (totals[1] + 0.5) * (totals[0] + 0.5) / seen[0, i, v])) for i, v in enumerate(votes[1:]))
             belief[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return belief
 
@@ -133,8 +138,8 @@ def fit_spans(candidates: DataFrame, column: str = "candidates") -> list[str]:
     """
     rows = (candidates.select(F.explode(column).alias("c")).groupBy("c.votes", "c.form", "c.strict").agg(F.count("*").alias("n"))).collect()
     belief = _reliable([(r["votes"], r["n"]) for r in rows])
-    # Naive Bayes on the form of the span and each vote, trained on the believed labels.
-    features = lambda r: [*r["form"].split(" ", 1), *enumerate(r["votes"])]
+    # Naive Bayes on the span's form, its kind and each vote, trained on the believed labels.
+    features = lambda r: [("form", r["form"].split(" ", 1)[1]), *enumerate(r["votes"])]
     totals, seen = [1.0, 1.0], defaultdict(lambda: 0.5)
     for r in rows:
         for truth, share in enumerate((1 - belief[r["votes"]], belief[r["votes"]])):
@@ -142,9 +147,8 @@ def fit_spans(candidates: DataFrame, column: str = "candidates") -> list[str]:
             for feature in features(r):
                 seen[truth, feature] += r["n"] * share
     odds = lambda r: math.log(totals[1] / totals[0]) + sum(
-        math.log(seen[1, f] / totals[1] * totals[0] / seen[0, f]) for f in features(r))
-    # A candidate that nothing but its looks speaks for stays out.
-    return sorted(f"{r['votes']} {r['form']}" for r in rows if not r["strict"] and "+" in r["votes"][3] and odds(r) > 0)
+        _speaks(f[1], math.log(seen[1, f] / totals[1] * totals[0] / seen[0, f])) for f in features(r))
+    return sorted(f"{r['votes']} {r['form']}" for r in rows if not r["strict"] and odds(r) > 0)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal_data") -> DataFrame:
