@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, mixing, personal_data, quality, secrets, simhash, token_counts, toxicity
+from tripyard.llm import (
+    decontamination,
+    fill_in_middle,
+    mixing,
+    personal_data,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tripyard.llm.common import span_text
 
 #: Texts above this many tokens are marked.
@@ -64,7 +74,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _listed(spans: Column) -> tuple[Column, Column]:
     """Digest of the strictly matched spans, and all spans, as text."""
     strict = F.filter(spans, lambda s: s["strict"])
-    return F.sha2(span_text(strict).cast("binary"), 256).alias("base_sha256"), span_text(spans).alias("spans")
+    return _digest(span_text(strict)).alias("base_sha256"), span_text(spans).alias("spans")
 
 
 def _count(spans: Column, kind: str) -> Column:
@@ -90,6 +100,20 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.benchmark_leaks(_documents(spark, tables_dir), _table(spark, tables_dir, "benchmark"))
 
 
+def _digest(text: Column) -> Column:
+    """Lower-case SHA-256 of a text's UTF-8 bytes."""
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its parts' lengths, and digests of it and of what it reads back as."""
+    example = F.col("fill_in_middle")
+    done = fill_in_middle.with_fill_in_middle(_documents(spark, tables_dir))
+    return done.select("doc_id", example["n_units"].alias("n"), example["form"].alias("form"), example["prefix_chars"].alias("prefix_chars"),
+                       example["middle_chars"].alias("middle_chars"), _digest(example["text"]).alias("output_sha256"),
+                       _digest(fill_in_middle.restored(example["text"], example["form"])).alias("restored_sha256"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's position in an order that mixes the sources by their target shares."""
     return mixing.mixed(_table(spark, tables_dir, "documents").select("doc_id", "source"))
