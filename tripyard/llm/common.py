@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.session import new_work_dir
-
+from tripyard.sources import files
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
@@ -19,7 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_in = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what ``stored`` wrote for ``table``, once nothing is left to read it."""
+    files.delete(table.sparkSession, table.stored_in)
 
 
 def words(text: Column, separator: str = r"\s+") -> Column:

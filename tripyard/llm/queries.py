@@ -13,6 +13,7 @@ from tripyard.llm import (
     mixing,
     personal_data,
     quality,
+    repeats,
     secrets,
     simhash,
     token_counts,
@@ -114,6 +115,12 @@ def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
                        _digest(fill_in_middle.restored(example["text"], example["form"])).alias("restored_sha256"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier passage, and a digest of the others."""
+    kept = repeats.without_repeats(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's position in an order that mixes the sources by their target shares."""
     return mixing.mixed(_table(spark, tables_dir, "documents").select("doc_id", "source"))
