@@ -29,6 +29,19 @@ def discard(table: DataFrame) -> None:
     files.delete(table.sparkSession, table.stored_in)
 
 
+def matched(rows: DataFrame, table: DataFrame, key: str, frequency: str, heavy: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per ``key``, however often a key occurs in ``rows``.
+
+    Column ``frequency`` of ``table`` says how often. Fewer than ``heavy`` keys can make
+    up more than one in ``heavy`` rows each; they are joined where the rows are, the others
+    after a shuffle.
+    """
+    total = table.agg(F.sum(frequency)).first()[0] or 0
+    often = F.broadcast(table.where(F.col(frequency) * heavy > total))
+    seldom = table.where(F.col(frequency) * heavy <= total)
+    return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))
+
+
 def words(text: Column, separator: str = r"\s+") -> Column:
     """Lower-cased words of a text; a null text has none."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), separator), "")
