@@ -100,8 +100,8 @@ def test_restatement_merge_latest_wins_and_is_idempotent(spark, tmp_out):
                             "ingested_at": dt.datetime(2024, 2, 1)})
     merge.merge_restatements(spark, path, older)
     assert snapshot(spark, path) == first
-    unmatched = spark.read.parquet(f"{path}__merge_state/unmatched").select("update_id")
-    assert sorted(r[0] for r in unmatched.collect()) == [3, 4]
+    status = {r["update_id"]: r["status"] for r in merge.restatement_status(spark, path).collect()}
+    assert status == {0: "superseded", 1: "superseded", 2: "applied", 3: "waiting", 4: "waiting"}
 
 
 def test_restatements_stay_in_force_after_a_refresh(spark, tmp_out):

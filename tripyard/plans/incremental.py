@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 
 from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS
 from tripyard.operators.star import FACT_COLUMNS
-from tripyard.plans.model import TripModel, materialize
+from tripyard.plans.model import TripModel, discard, materialize
 from tripyard.sources.sinks import table_exists, write_partitioned
+from tripyard.sources.stored import StoredTable
 
 #: What a late restatement changes of a trip.
 RESTATED_COLUMNS = ["payment_type", "tip_amount", "trip_distance", "passenger_count"]
@@ -42,85 +43,112 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str], null_safe: boo
     return reduce(lambda a, b: a & b, conds)
 
 
-def upsert_partitions(spark: SparkSession, target_path: str, batch: DataFrame,
+def partition_values(df: DataFrame, partition_col: str) -> list:
+    """Distinct values of a partition column, such as the dates of a batch: bounded by the calendar."""
+    return [r[0] for r in df.select(partition_col).distinct().collect()]
+
+
+def upsert_partitions(spark: SparkSession, target: str | StoredTable, batch: DataFrame,
                       key: list[str], partition_col: str = "pickup_date",
                       null_safe: bool = False) -> int:
-    """Upsert ``batch`` into the partitioned Parquet table at ``target_path`` by ``key``.
+    """Upsert ``batch`` into the partitioned Parquet table ``target`` (or at that path) by ``key``.
 
     For each ``partition_col`` value in the batch, the partition becomes its
     existing rows whose key is not in the batch plus the batch rows; no other
     partition is read or written. A key must determine its partition (true for
-    trips: the pickup time is part of every trip key). Returns the number of
-    partitions rewritten.
+    trips: the pickup time is part of every trip key). A stop at any point loses
+    and doubles no row: the change is then finished or dropped as a whole.
+    Returns the number of partitions rewritten.
     """
-    columns = batch.columns
+    table = target if isinstance(target, StoredTable) else StoredTable(spark, target, partition_col)
+    table.recover()
     staged = materialize(spark, batch, "upsert_batch")
-    # The batch's dates (bounded by the calendar) become a literal partition
-    # filter, so only the touched partitions of the target are listed and read.
-    dates = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    # The batch's dates become a literal partition filter, so only the touched
+    # partitions of the target are listed and read.
+    dates = partition_values(staged, partition_col)
     if not dates:
         return 0
-    touched = (spark.read.parquet(target_path).select(*columns)
-                    .where(F.col(partition_col).isin(dates)))
+    touched = table.read(table_schema(batch, partition_col)).select(*batch.columns).where(F.col(partition_col).isin(dates))
     keys = staged.select(partition_col, *key)
     kept = touched.join(keys, _key_match(touched, keys, [partition_col, *key], null_safe), "left_anti")
-    write_partitioned(kept.unionByName(staged).select(*columns), target_path, partition_col,
-                      dynamic=True)
-    return len(dates)
+    n = table.replace(kept.unionByName(staged))
+    discard(staged)
+    return n
+
+
+def table_schema(rows: DataFrame, partition_col: str = "pickup_date") -> T.StructType:
+    """Columns of a stored table of such rows, which can then be read without any file."""
+    fields = [f for f in rows.schema if f.name != partition_col]
+    return T.StructType(fields + [rows.schema[partition_col]])
 
 
 def load_or_upsert(spark: SparkSession, target_path: str, rows: DataFrame, key: list[str],
                    partition_col: str = "pickup_date", null_safe: bool = False) -> str:
     """Full load when the target is missing, else a partition-scoped upsert. Returns the mode."""
-    if not table_exists(spark, target_path):
-        write_partitioned(rows, target_path, partition_col)
+    table = StoredTable(spark, target_path, partition_col)
+    if not table.exists():
+        table.load(rows)
         return "full"
-    upsert_partitions(spark, target_path, rows, key, partition_col, null_safe)
+    upsert_partitions(spark, table, rows, key, partition_col, null_safe)
     return "upsert"
 
 
 def merge_state_path(fact_path: str) -> str:
-    """Where merged restatements of the fact at ``fact_path`` are remembered."""
+    """Where restatements of the fact at ``fact_path`` are kept."""
     return fact_path.rstrip("/") + "__merge_state"
 
 
+def latest_restatements(staged: DataFrame) -> DataFrame:
+    """One winner per trip: greatest ``(ingested_at, update_id)``; aggregated map-side."""
+    w = staged.groupBy("trip_sk", "pickup_date").agg(
+        F.max(F.struct("ingested_at", "update_id", *RESTATED_COLUMNS)).alias("_w"))
+    return w.select("trip_sk", "pickup_date", "_w.ingested_at", "_w.update_id",
+                    *[F.col(f"_w.{c}").alias(c) for c in RESTATED_COLUMNS])
+
+
+def restated(fact: DataFrame, restatements: DataFrame) -> DataFrame:
+    """Fact rows with the values of each trip's latest restatement, its NULLs included."""
+    latest = latest_restatements(restatements).select(
+        "trip_sk", "pickup_date", F.struct(*RESTATED_COLUMNS).alias("_restated"))
+    return fact.join(latest, ["trip_sk", "pickup_date"], "left").select(*[
+        F.when(F.col("_restated").isNotNull(), F.col(f"_restated.{c}")).otherwise(F.col(c)).alias(c)
+        if c in RESTATED_COLUMNS else F.col(c) for c in FACT_COLUMNS])
+
+
 def with_restatements(spark: SparkSession, fact: DataFrame, state_path: str) -> DataFrame:
-    """Fact rows with the restated values that were merged earlier, so that a refresh keeps them."""
-    if not table_exists(spark, f"{state_path}/applied"):
-        return fact
-    applied = spark.read.parquet(f"{state_path}/applied").select(
-        "trip_sk", "pickup_date", F.lit(True).alias("_restated"), *[F.col(c).alias(f"_new_{c}") for c in RESTATED_COLUMNS])
-    return fact.join(applied, ["trip_sk", "pickup_date"], "left").select(*[
-        F.when(F.col("_restated"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in RESTATED_COLUMNS else F.col(c)
-        for c in FACT_COLUMNS])
+    """Fact rows with all restatements received so far, also those that came before their trip."""
+    known = StoredTable(spark, state_path)
+    return restated(fact, known.read()) if known.exists() and known.partitions() else fact
 
 
-def refresh_fact(spark: SparkSession, target_path: str, fact: DataFrame,
+def refresh_fact(spark: SparkSession, target: str | StoredTable, fact: DataFrame,
                  cutoff: _dt.date | None = None) -> dict:
-    """High-water-mark refresh of the fact at ``target_path`` from a full fact build.
+    """High-water-mark refresh of the stored fact ``target`` (or at that path) from a full fact build.
 
     Missing or empty target: full load. Otherwise rows with ``pickup_date`` on
     or after the cutoff (the target's greatest date unless given) replace rows
     with the same ``trip_sk`` or are added. The cutoff is also applied to the
-    wall-clock pickup so Catalyst pushes it to the trip scan.
+    wall-clock pickup so Catalyst pushes it to the trip scan. A refresh that was
+    stopped is finished or dropped first, so starting it again gives what an
+    unbroken run gives.
     """
-    fact = with_restatements(spark, fact.select(*FACT_COLUMNS), merge_state_path(target_path))
-    if not table_exists(spark, target_path) or \
-            spark.read.parquet(target_path).limit(1).count() == 0:
-        write_partitioned(fact, target_path, "pickup_date")
+    table = target if isinstance(target, StoredTable) else StoredTable(spark, target)
+    fact = with_restatements(spark, fact.select(*FACT_COLUMNS), merge_state_path(table.path))
+    if not table.exists() or not table.partitions():
+        table.load(fact)
         return {"mode": "full", "cutoff": None}
+    table.recover()
     if cutoff is None:
-        cutoff = high_water_mark(spark.read.parquet(target_path))
+        cutoff = high_water_mark(table.read())
     start = _dt.datetime.combine(cutoff, _dt.time())
     batch = fact.where((F.col("pickup_ts") >= F.lit(start)) & (F.col("pickup_date") >= F.lit(cutoff)))
-    n = upsert_partitions(spark, target_path, batch, ["trip_sk"], "pickup_date")
+    n = upsert_partitions(spark, table, batch, ["trip_sk"], "pickup_date")
     return {"mode": "upsert", "cutoff": cutoff, "partitions": n}
 
 
 def read_fact(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The stored fact; with ``schema`` also one without any row, which has no file to tell its columns."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path).select(*FACT_COLUMNS)
+    return StoredTable(spark, path).read(schema).select(*FACT_COLUMNS)
 
 
 def incremental_fact(spark: SparkSession, tables_dir: str, target_path: str,
@@ -141,7 +169,7 @@ def reload_silver_month(spark: SparkSession, tables_dir: str, silver_path: str,
     """
     batch = TripModel(spark, tables_dir, F.col("source_month") == month).silver
     load_or_upsert(spark, silver_path, batch, BUSINESS_KEY, "pickup_date", null_safe=True)
-    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    return StoredTable(spark, silver_path).read(table_schema(batch)).select(*SILVER_COLUMNS)
 
 
 def file_months(spark: SparkSession, tables_dir: str) -> list[str]:

@@ -4,23 +4,39 @@ A restatement carries the business key of the trip it corrects, hence the
 same ``trip_sk``. Per trip the winner is the restatement with the greatest
 ``(ingested_at, update_id)``; a redelivered identical row counts once.
 
-Merging keeps two small tables next to the fact: the version applied per trip
-(so an older restatement arriving later never overrides a newer one, and a
-rerun changes nothing) and the ingestion watermark (restatements older than it
-are skipped on the next run). Restatements without a fact row are set aside.
+Merging keeps every distinct restatement in a table next to the fact, with the
+greatest merged ingestion time as its watermark. Those merged before are skipped
+on the next run, an older one that arrives later never overrides a newer one, and
+one without a fact row waits there: it applies once a refresh loads its trip.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.sequencing import sequence_within_groups
 from tripyard.operators.staging import STAGED_TRIP_COLUMNS
-from tripyard.operators.star import FACT_COLUMNS, trip_surrogate_key
-from tripyard.plans.incremental import RESTATED_COLUMNS, merge_state_path, read_fact, upsert_partitions
-from tripyard.plans.model import materialize
-from tripyard.sources.sinks import table_exists
+from tripyard.operators.star import trip_surrogate_key
+from tripyard.plans.incremental import (
+    RESTATED_COLUMNS,
+    latest_restatements,
+    merge_state_path,
+    partition_values,
+    read_fact,
+    refresh_fact,
+    restated,
+    table_schema,
+)
+from tripyard.plans.model import TripModel, discard, materialize
+from tripyard.session import new_work_dir
+from tripyard.sources.sinks import write_partitioned
+from tripyard.sources.stored import StoredTable
+
+#: What is kept of a restatement.
+RESTATEMENT_COLUMNS = ["trip_sk", "update_id", "ingested_at", *RESTATED_COLUMNS, "pickup_date"]
 
 
 def stage_restatements(updates: DataFrame) -> DataFrame:
@@ -33,87 +49,60 @@ def stage_restatements(updates: DataFrame) -> DataFrame:
                  .withColumn("pickup_date", F.to_date("pickup_ts")))
 
 
-def latest_restatements(staged: DataFrame) -> DataFrame:
-    """One winner per trip: greatest ``(ingested_at, update_id)``; aggregated map-side."""
-    w = staged.groupBy("trip_sk", "pickup_date").agg(
-        F.max(F.struct("ingested_at", "update_id", *RESTATED_COLUMNS)).alias("_w"))
-    return w.select("trip_sk", "pickup_date", "_w.ingested_at", "_w.update_id",
-                    *[F.col(f"_w.{c}").alias(c) for c in RESTATED_COLUMNS])
-
-
 def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
                        state_path: str | None = None) -> dict:
     """Apply restatements to the stored fact at ``fact_path``.
 
     ``updates`` are raw restatement rows (the landed feed). The fact rows of a
     matched trip take the winner's payment type, tip, distance and passenger
-    count; nothing else changes. Only date partitions holding matched trips
-    are rewritten.
+    count; nothing else changes. Only date partitions of restated trips are
+    read and rewritten. The fact comes first and the restatements second: a run
+    stopped in between applies the same winners again.
     """
-    state_path = state_path or merge_state_path(fact_path)
-    applied_path, mark_path = f"{state_path}/applied", f"{state_path}/watermark"
-    unmatched_path = f"{state_path}/unmatched"
-    staged = stage_restatements(updates)
-    if table_exists(spark, mark_path):
-        mark = spark.read.parquet(mark_path).first()["max_ingested_at"]
-        if mark is not None:
-            staged = staged.where(F.col("ingested_at") >= F.lit(mark))
-    feed = materialize(spark, staged.dropDuplicates(["update_id"]), "restatements")
-    # Only the fact partitions of the restated trips' dates are read: their
-    # distinct dates (bounded by the calendar) become a literal partition filter.
-    dates = [r[0] for r in feed.select("pickup_date").distinct().collect() if r[0] is not None]
-    winners = latest_restatements(feed)
-    if table_exists(spark, applied_path):
-        applied = spark.read.parquet(applied_path).where(F.col("pickup_date").isin(dates)).select(
-            "trip_sk", F.struct("ingested_at", "update_id").alias("_done"))
-        winners = (winners.join(applied, "trip_sk", "left")
-                          .where(F.col("_done").isNull()
-                                 | (F.struct("ingested_at", "update_id") > F.col("_done")))
-                          .drop("_done"))
-    fact = (spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-                 .where(F.col("pickup_date").isin(dates)))
-    keys = fact.select("trip_sk", "pickup_date")
-    # Every restatement without a trip is set aside, not only the latest, and once.
-    unmatched = feed.join(keys, ["trip_sk", "pickup_date"], "left_anti").select(
-        "trip_sk", "pickup_date", "ingested_at", "update_id", *RESTATED_COLUMNS)
-    if table_exists(spark, unmatched_path):
-        unmatched = unmatched.join(spark.read.parquet(unmatched_path).select("update_id"), "update_id", "left_anti")
-    unmatched.write.mode("append").parquet(unmatched_path)
-    wins = winners.select("trip_sk", "pickup_date", *[F.col(c).alias(f"_new_{c}")
-                                                      for c in RESTATED_COLUMNS],
-                          "ingested_at", "update_id")
-    # Written once: both the new fact rows and the applied versions come from
-    # this copy, never from the fact files the upsert is about to replace.
-    matched = materialize(spark, fact.join(wins, ["trip_sk", "pickup_date"], "inner"),
-                          "restated_matches")
-    new_rows = matched.select(*[F.col(f"_new_{c}").alias(c) if c in RESTATED_COLUMNS else F.col(c)
-                                for c in FACT_COLUMNS])
-    n = upsert_partitions(spark, fact_path, new_rows, ["trip_sk"], "pickup_date")
-    versions = matched.select("trip_sk", "pickup_date", "ingested_at", "update_id",
-                              *[F.col(f"_new_{c}").alias(c) for c in RESTATED_COLUMNS])
-    if table_exists(spark, applied_path):
-        upsert_partitions(spark, applied_path, versions, ["trip_sk"], "pickup_date")
-    else:
-        versions.write.mode("overwrite").partitionBy("pickup_date").parquet(applied_path)
-    # The watermark is written last: a run stopped before it simply replays,
-    # and replaying applies the same winners again.
-    mark = feed.agg(F.max("ingested_at").alias("max_ingested_at"))
-    if table_exists(spark, mark_path):
-        old = spark.read.parquet(mark_path).first()["max_ingested_at"]
-        mark = mark.select(F.greatest("max_ingested_at", F.lit(old)).alias("max_ingested_at")) \
-            if old is not None else mark
-    mark_value = mark.first()["max_ingested_at"]
-    spark.createDataFrame([(mark_value,)], "max_ingested_at timestamp") \
-        .write.mode("overwrite").parquet(mark_path)
-    return {"partitions": n, "watermark": mark_value}
+    fact, known = StoredTable(spark, fact_path), StoredTable(spark, state_path or merge_state_path(fact_path))
+    fact.recover()
+    known.recover()
+    received = stage_restatements(updates).where("pickup_date IS NOT NULL").dropDuplicates(["update_id"]).select(*RESTATEMENT_COLUMNS)
+    if known.exists():
+        received = received.join(known.read(table_schema(received)).select("pickup_date", "update_id"), ["pickup_date", "update_id"], "left_anti")
+    new = materialize(spark, received.select(*RESTATEMENT_COLUMNS), "restatements")
+    dates, latest = partition_values(new, "pickup_date"), new.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    mark = max(filter(None, (latest, known.note().get("merged_until"))), default=None)
+    partitions = 0
+    if dates:
+        on_dates = F.col("pickup_date").isin(dates)
+        of_dates = new
+        if known.exists():
+            of_dates = new.unionByName(known.read(table_schema(new)).where(on_dates))
+        if set(fact.partitions()) & {f"pickup_date={d}" for d in dates}:
+            partitions = fact.replace(restated(fact.read().where(on_dates), of_dates))
+        note = {"merged_until": mark}
+        if known.exists():
+            known.replace(of_dates, note)
+        else:
+            known.load(new, note)
+    discard(new)
+    return {"partitions": partitions, "watermark": mark}
+
+
+def restatement_status(spark: SparkSession, fact_path: str, state_path: str | None = None) -> DataFrame:
+    """What became of every restatement merged so far, one row per ``update_id``.
+
+    'waiting' if the fact lacks its trip, 'applied' for the latest of a trip, else
+    'superseded'; with the fact's present values, NULL while waiting.
+    """
+    known = StoredTable(spark, state_path or merge_state_path(fact_path)).read().select(*RESTATEMENT_COLUMNS)
+    latest = latest_restatements(known).select("trip_sk", "pickup_date", F.col("update_id").alias("_latest"))
+    fact = read_fact(spark, fact_path).select("trip_sk", "pickup_date", *RESTATED_COLUMNS)
+    status = (F.when(F.col("_stored").isNull(), "waiting")
+               .when(F.col("update_id") == F.col("_latest"), "applied").otherwise("superseded"))
+    return (known.select("update_id", "trip_sk", "pickup_date").join(latest, ["trip_sk", "pickup_date"])
+                 .join(fact.withColumn("_stored", F.lit(True)), ["trip_sk", "pickup_date"], "left")
+                 .select("update_id", "trip_sk", status.alias("status"), *RESTATED_COLUMNS))
 
 
 def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact in full, merge the restatement feed into it, return the merged fact."""
-    from tripyard.plans.model import TripModel
-    from tripyard.session import new_work_dir
-    from tripyard.sources.sinks import write_partitioned
-
     m = TripModel(spark, tables_dir)
     fact_path = new_work_dir(spark, "fact_merge")
     write_partitioned(m.fact, fact_path, "pickup_date")
@@ -121,6 +110,21 @@ def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact(spark, fact_path, m.fact.schema)
 
 
+def restated_fact_refresh(spark: SparkSession, tables_dir: str, until: str = "2024-03",
+                          cutoff: _dt.date = _dt.date(2024, 3, 1)) -> DataFrame:
+    """Load the fact from the files up to ``until``, merge all restatements, then refresh it from all files.
+
+    Returns what became of every restatement: those of trips that only later
+    files bring wait for them, and all stay in force through the refresh.
+    """
+    fact_path = new_work_dir(spark, "fact_restated")
+    refresh_fact(spark, fact_path, TripModel(spark, tables_dir, F.col("source_month") <= until).fact)
+    m = TripModel(spark, tables_dir)
+    merge_restatements(spark, fact_path, m.tables.updates)
+    refresh_fact(spark, fact_path, m.fact, cutoff)
+    return restatement_status(spark, fact_path)
+
+
 def trip_versions(fact: DataFrame, updates: DataFrame) -> DataFrame:
     """Version history of restated fact trips, one row per distinct matched restatement.
 
@@ -141,7 +145,5 @@ def trip_versions(fact: DataFrame, updates: DataFrame) -> DataFrame:
 
 def trip_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of restated trips over the full fact."""
-    from tripyard.plans.model import TripModel
-
     m = TripModel(spark, tables_dir)
     return trip_versions(m.fact, m.tables.updates)

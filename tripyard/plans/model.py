@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.operators import cleaning, reports, star
 from tripyard.operators.staging import stage_trips, stage_trips_narrow, stage_zones
 from tripyard.session import new_work_dir
+from tripyard.sources import files
 from tripyard.sources.readers import TripTables
 
 
@@ -29,7 +30,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
         write_partitioned(df, path, partition_col)
     else:
         write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_in = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what ``materialize`` wrote for ``table``, once nothing is left to read it."""
+    files.delete(table.sparkSession, table.stored_in)
 
 
 class TripModel:
