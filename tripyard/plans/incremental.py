@@ -7,6 +7,8 @@
   takes everything, later runs take rows dated on or after the target's latest
   date and upsert them by ``trip_sk``. Older late rows are skipped, exactly as
   the cutoff implies; callers may pass their own cutoff.
+* ``refresh_by_landing`` takes the rows that landed since the last run instead,
+  so that late rows and stray dates skip nothing.
 
 The batch is written once to the shared work folder before it is merged, so a
 lost executor recomputes from that copy and the upsert reads each input once.
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS
-from tripyard.operators.star import FACT_COLUMNS
+from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS, dedupe_latest, silver_trips
+from tripyard.operators.staging import stage_trips
+from tripyard.operators.star import FACT_COLUMNS, fact_trip
 from tripyard.plans.model import TripModel, discard, materialize
 from tripyard.sources.sinks import table_exists, write_partitioned
 from tripyard.sources.stored import StoredTable
@@ -146,6 +149,39 @@ def refresh_fact(spark: SparkSession, target: str | StoredTable, fact: DataFrame
     return {"mode": "upsert", "cutoff": cutoff, "partitions": n}
 
 
+def refresh_by_landing(spark: SparkSession, target: str | StoredTable, trips: DataFrame, zones: DataFrame,
+                       until: _dt.datetime | None = None) -> dict:
+    """Merge the trip rows that landed since the last run into the stored fact, whatever their pickup date.
+
+    ``trips`` are landed rows, ``zones`` the staged lookup; ``until`` leaves out what
+    landed later. The watermark, the greatest landing time taken in, is stored with the
+    rows and moves only when they do. The copy from the latest file wins, not the one
+    that landed last, so the fact equals a full build wherever the runs were split.
+    Only date partitions that receive rows are read and rewritten.
+    """
+    table = target if isinstance(target, StoredTable) else StoredTable(spark, target)
+    table.recover()
+    mark = table.note().get("landed_until")
+    landed = trips if until is None else trips.where(F.col("ingested_at") <= F.lit(until))
+    if mark is not None:
+        landed = landed.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
+    latest = landed.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if latest is None and table.exists():
+        return {"mode": "none", "landed_until": mark}
+    fact = fact_trip(silver_trips(stage_trips(landed), zones))
+    note = {"landed_until": latest}
+    if not table.exists():
+        table.load(with_restatements(spark, fact, merge_state_path(table.path)), note)
+        return {"mode": "full", **note}
+    new = materialize(spark, fact, "landed_trips")
+    dates = partition_values(new, "pickup_date")
+    stored = table.read(table_schema(new)).select(*FACT_COLUMNS).where(F.col("pickup_date").isin(dates))
+    merged = dedupe_latest(stored.unionByName(new), ["trip_sk", "pickup_date"])
+    n = table.replace(with_restatements(spark, merged, merge_state_path(table.path)), note)
+    discard(new)
+    return {"mode": "merge", "partitions": n, **note}
+
+
 def read_fact(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The stored fact; with ``schema`` also one without any row, which has no file to tell its columns."""
     return StoredTable(spark, path).read(schema).select(*FACT_COLUMNS)
@@ -228,6 +264,17 @@ def fact_trip_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental_fact(spark, tables_dir, new_work_dir(spark, "fact_incremental"))
 
 
+def watermark_refresh(spark: SparkSession, tables_dir: str,
+                      first_run_until: _dt.datetime = _dt.datetime(2024, 4, 6, tzinfo=_dt.timezone.utc)) -> DataFrame:
+    """Fact from the rows landed up to ``first_run_until``, then refreshed with those that landed later."""
+    from tripyard.session import new_work_dir
+
+    m, path = TripModel(spark, tables_dir), new_work_dir(spark, "fact_by_landing")
+    refresh_by_landing(spark, path, m.raw_trips, m.stg_zones, first_run_until)
+    refresh_by_landing(spark, path, m.raw_trips, m.stg_zones)
+    return read_fact(spark, path, m.fact.schema)
+
+
 def reload_month(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
     """Silver built from the files before ``month``, then ``month`` reloaded into it."""
     from tripyard.session import new_work_dir

@@ -21,6 +21,7 @@ from tripyard.operators.sequencing import sequence_within_groups
 from tripyard.operators.staging import STAGED_TRIP_COLUMNS
 from tripyard.operators.star import trip_surrogate_key
 from tripyard.plans.incremental import (
+    EMPTY_TARGET_CUTOFF,
     RESTATED_COLUMNS,
     latest_restatements,
     merge_state_path,
@@ -62,9 +63,11 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     fact, known = StoredTable(spark, fact_path), StoredTable(spark, state_path or merge_state_path(fact_path))
     fact.recover()
     known.recover()
-    received = stage_restatements(updates).where("pickup_date IS NOT NULL").dropDuplicates(["update_id"]).select(*RESTATEMENT_COLUMNS)
-    if known.exists():
-        received = received.join(known.read(table_schema(received)).select("pickup_date", "update_id"), ["pickup_date", "update_id"], "left_anti")
+    # Those without a pickup time can't match a trip; they are kept under a date before all trips.
+    undated = F.coalesce("pickup_date", F.lit(EMPTY_TARGET_CUTOFF))
+    received = stage_restatements(updates).withColumn("pickup_date", undated).dropDuplicates(["update_id"])
+    if known.partitions():
+        received = received.join(known.read().select("pickup_date", "update_id"), ["pickup_date", "update_id"], "left_anti")
     new = materialize(spark, received.select(*RESTATEMENT_COLUMNS), "restatements")
     dates, latest = partition_values(new, "pickup_date"), new.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     mark = max(filter(None, (latest, known.note().get("merged_until"))), default=None)
@@ -72,7 +75,7 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     if dates:
         on_dates = F.col("pickup_date").isin(dates)
         of_dates = new
-        if known.exists():
+        if known.partitions():
             of_dates = new.unionByName(known.read(table_schema(new)).where(on_dates))
         if set(fact.partitions()) & {f"pickup_date={d}" for d in dates}:
             partitions = fact.replace(restated(fact.read().where(on_dates), of_dates))

@@ -98,17 +98,50 @@ class StoredTable:
         self._write(number, "done", {"note": note or self.note()})
         self.on_step("finished")
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> int:
+    def _put(self, rows: DataFrame, folder: str, files_of: dict[str, int] | None, rows_per_file: int = 0) -> None:
+        """Writes partitions into ``folder``; with ``files_of``, each as that many files at least, of limited length."""
+        if files_of is None:
+            return write_partitioned(rows, folder, self.partition_col, dynamic=folder == self.path)
+        pieces = F.lit(1)
+        if large := [name for name, count in files_of.items() if count > 1]:
+            pieces = F.when(self._in(large), max(files_of.values())).otherwise(1)
+        # Equal partitions and pieces meet in one task, which writes one file for them.
+        (rows.repartition(self.partition_col, F.pmod(F.xxhash64(*rows.columns), pieces))
+             .write.mode("overwrite").partitionBy(self.partition_col).option("maxRecordsPerFile", rows_per_file)
+             .option("partitionOverwriteMode", "dynamic" if folder == self.path else "static").parquet(folder))
+
+    def compact(self, target_mb: float = 128) -> list[str]:
+        """Merges the files of each partition that has more than its size calls for; returns the names of those rewritten.
+
+        What fits into one file of ``target_mb`` gets exactly one; a larger partition gets
+        several of about that size. The rows stay the same, and a second run finds nothing to do.
+        """
+        self.recover()
+        wanted, size = {}, 0
+        for name in self.partitions():
+            lengths = [length for file, length in files.entries(self.spark, f"{self.path}/{name}") if not file.startswith(("_", "."))]
+            count = max(1, -(-sum(lengths) // int(target_mb * 2**20)))
+            # Files of a large partition differ in size, so twice as many as needed still count as few.
+            if len(lengths) > (1 if count == 1 else 2 * count):
+                wanted[name], size = count, size + sum(lengths)
+        if wanted:
+            rows = self.read().where(self._in(list(wanted)))
+            per_file = max(1, int(rows.count() * target_mb * 2**20 / size)) if max(wanted.values()) > 1 else 0
+            self.replace(rows, files_of=wanted, rows_per_file=per_file)
+        return list(wanted)
+
+    def replace(self, rows: DataFrame, note: dict | None = None, files_of: dict[str, int] | None = None, rows_per_file: int = 0) -> int:
         """Puts ``rows`` in place of every partition that they have a row of: all of them or none. Returns their number.
 
         ``note`` is kept with the change, so that what it says, such as a watermark, moves exactly when the rows do.
         """
         self.recover()
-        write_partitioned(rows, self.staging, self.partition_col)
+        self._put(rows, self.staging, files_of, rows_per_file)
         self.on_step("staged")
         names = self.partitions(self.staging)
         number = self._last()[0] + 1
-        self._write(number, "ready", {"partitions": names, "note": note or self.note()})
+        self._write(number, "ready", {"partitions": names, "note": note or self.note(),
+                                      "files_of": files_of, "rows_per_file": rows_per_file})
         self.on_step("decided")
         self._finish(number)
         # Written by this very call, so it can go as a folder.
@@ -121,7 +154,7 @@ class StoredTable:
         names = record["partitions"]
         for i in range(0, len(names), self.at_once):
             part = self.spark.read.parquet(self.staging).where(self._in(names[i:i + self.at_once]))
-            write_partitioned(part, self.path, self.partition_col, dynamic=True)
+            self._put(part, self.path, record["files_of"], record["rows_per_file"])
             self.on_step("stored")
         self._write(number, "done", {"note": record["note"]})
 
