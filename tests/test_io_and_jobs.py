@@ -172,7 +172,7 @@ def test_jobs_read_monthly_files_and_a_csv_lookup(spark, tmp_out):
     assert gated[0] == gated[1] and ("raw_trips", 4, False) in gated[0]
     one, other = (rows(spark.read.parquet(f"{tmp_out}/gated{i}/raw/raw_trips").drop("ingested_at")) for i in range(2))
     assert one == other
-    assert rows(spark.read.parquet(f"{tmp_out}/gated1/raw/raw_zones")) == rows(lookup)
+    assert rows(spark.read.parquet(f"{tmp_out}/gated1/raw/raw_zones")) == rows(lookup.withColumn("LocationID", F.col("LocationID").cast("string")))
 
 
 def test_quality_suite_sets_the_exit_status(spark, tmp_out, capsys):

@@ -9,6 +9,8 @@ whole file into one task.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import (
     boundary_minutes,
     elapsed_minutes,
+    guarded_ratio,
     month_label,
     plain_double_text,
     round_half_away,
@@ -32,6 +35,34 @@ from tripyard.operators.cleaning import (
 from tripyard.sources.schemas import RAW_TRIP_FIELDS
 
 
+CHARGE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge"]
+
+
+def charge_balance(raw: DataFrame) -> DataFrame:
+    """Per file month and vendor: rows whose charge parts add up to the amount charged, in whole cents, and the sum of the gaps.
+
+    A row with an unknown total or part has no gap and counts as unknown.
+    """
+    cents = lambda c: F.round(F.col(c) * 100).cast("long")
+    gap = cents("total_amount") - reduce(add, map(cents, CHARGE_PARTS))
+    return (raw.select("source_month", F.col("VendorID").cast("int").alias("vendor_id"), gap.alias("gap"))
+               .groupBy("source_month", "vendor_id")
+               .agg(F.count("*").alias("trip_count"), F.count_if(F.col("gap") == 0).alias("balanced_trips"),
+                    F.count_if(F.col("gap") != 0).alias("unbalanced_trips"), F.count_if(F.col("gap").isNull()).alias("unknown_trips"),
+                    (F.coalesce(F.sum("gap"), F.lit(0)) / 100.0).cast("double").alias("gap_amount")))
+
+
+def figures_drift(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Each day's trips, revenue and mean fare per mile in two states of the fact; the earlier ones NULL for a day without trips then."""
+    def figures(fact: DataFrame, state: str) -> DataFrame:
+        return fact.groupBy("pickup_date").agg(
+            F.count("*").alias(f"{state}_trips"), F.sum("total_amount").alias(f"{state}_revenue"),
+            F.avg(guarded_ratio("fare_amount", "trip_distance")).alias(f"{state}_fare_per_mile"))
+
+    return figures(current, "current").join(figures(published, "published"), "pickup_date", "left").select(
+        "pickup_date", *[f"{state}_{figure}" for figure in ("trips", "revenue", "fare_per_mile") for state in ("published", "current")])
+
+
 def stray_date_trips(raw: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month, per (file month, pickup month)."""
     pickup_month = month_label("tpep_pickup_datetime")

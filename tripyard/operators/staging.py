@@ -31,6 +31,9 @@ STAGED_TRIP_COLUMNS = [
     ("source_month", "source_month", "string"),
 ]
 
+#: Raw columns that staging doesn't carry, so that a trip file may lack them.
+UNSTAGED_TRIP_COLUMNS = ("RatecodeID", "store_and_fwd_flag", "congestion_surcharge")
+
 STAGED_NAMES = [name for _, name, _ in STAGED_TRIP_COLUMNS]
 
 # The narrow staged form keeps these raw columns.

@@ -50,6 +50,14 @@ def zone_names(dim: DataFrame) -> DataFrame:
     return dim.dropDuplicates(["zone_id"])
 
 
+def with_zone_names(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact trips with borough and name of their pickup and dropoff zone; NULL for a zone that isn't in ``dim``."""
+    for side, zone_id in (("pickup", "pu_zone_id"), ("dropoff", "do_zone_id")):
+        names = zone_names(dim).select(F.col("zone_id").alias(zone_id), F.col("borough").alias(f"{side}_borough"), F.col("zone").alias(f"{side}_zone"))
+        fact = fact.join(names, zone_id, "left")
+    return fact
+
+
 def pickup_dates(silver: DataFrame) -> DataFrame:
     """Distinct pickup dates, aggregated map-side before the shuffle."""
     return silver.select(F.col("pickup_date").alias("date_day")).where(

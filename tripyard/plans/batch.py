@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import cleaning, reports
+from tripyard.operators import cleaning, occupancy, reports
 from tripyard.plans.model import TripModel
 from tripyard.session import new_work_dir
 from tripyard.sources.sinks import (
@@ -272,3 +272,8 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_pair_symmetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips each way per unordered zone pair and month, with the directional imbalance."""
     return reports.zone_pair_symmetry(TripModel(spark, tables_dir).fact)
+
+
+def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips under way per hour, and the most at one instant."""
+    return occupancy.trips_in_progress(TripModel(spark, tables_dir).fact)

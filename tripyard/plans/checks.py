@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import audit, quality, reports
@@ -97,6 +99,19 @@ def restated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.restated_trips(TripModel(spark, tables_dir).stg_trips)
 
 
+def charge_balance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose charge parts add up to the amount charged, per file month and vendor."""
+    return audit.charge_balance(TripModel(spark, tables_dir).raw_trips)
+
+
+def published_figures_drift(spark: SparkSession, tables_dir: str,
+                            as_of: _dt.datetime = _dt.datetime(2024, 4, 6, tzinfo=_dt.timezone.utc)) -> DataFrame:
+    """How far each day's figures have moved since ``as_of``, through late rows, new files and restatements."""
+    from tripyard.plans.merge import fact_as_of
+
+    return audit.figures_drift(fact_as_of(spark, tables_dir, as_of), fact_as_of(spark, tables_dir))
+
+
 def stray_date_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose pickup month differs from their file's month."""
     return audit.stray_date_trips(TripModel(spark, tables_dir).raw_trips)

@@ -7,16 +7,20 @@ are written once and read back by everything downstream.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import quality, reports
-from tripyard.operators.star import FACT_COLUMNS
+from tripyard.operators.star import fact_trip
 from tripyard.plans.incremental import read_fact, refresh_fact
 from tripyard.plans.model import TripModel
 from tripyard.session import new_work_dir
+from tripyard.sources import readers
 from tripyard.sources.readers import TripTables
 from tripyard.sources.sinks import (
+    csv_lines,
     publish_view,
     write_partitioned,
     write_single_csv,
@@ -39,13 +43,14 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def land_raw(spark: SparkSession, tables: str | TripTables, raw_dir: str) -> list[tuple[str, int]]:
     """Write Parquet copies of the trip and zone inputs, replacing earlier copies.
 
-    Copies of Parquet tables keep every column, type, NULL and repeated row.
-    Monthly trip files and a CSV lookup are landed with the declared columns
-    and types, so that what they hold can be read like the Parquet tables.
+    Copies of Parquet tables keep every column, type, NULL and repeated row, and
+    a CSV lookup is landed as delivered, all of it text. Monthly trip files are
+    landed with the declared columns and types, so that they can be read like the
+    Parquet table.
     """
     tables = TripTables.of(spark, tables)
     trips = tables.trips if tables.trip_files else spark.read.parquet(tables.path("trip_records"))
-    zones = tables.zones if tables.zone_csv else spark.read.parquet(tables.path("zone_lookup"))
+    zones = readers.read_zone_csv(spark, tables.zone_csv) if tables.zone_csv else spark.read.parquet(tables.path("zone_lookup"))
     out = []
     for name, source in (("raw_trips", trips), ("raw_zones", zones)):
         path = f"{raw_dir}/{name}"
@@ -54,6 +59,12 @@ def land_raw(spark: SparkSession, tables: str | TripTables, raw_dir: str) -> lis
     return out
 
 
+def land_zone_csv(spark: SparkSession, csv: str, raw_dir: str) -> DataFrame:
+    """Land a Parquet copy of a CSV zone lookup as delivered, replacing an earlier copy, and return it."""
+    write_table(readers.read_zone_csv(spark, csv), f"{raw_dir}/raw_zones")
+    return spark.read.parquet(f"{raw_dir}/raw_zones")
+
+
 def raw_landing(spark: SparkSession, tables: str | TripTables, out_dir: str | None = None) -> DataFrame:
     """Land raw copies and report their row counts."""
     out_dir = out_dir or new_work_dir(spark, "raw_landing")
@@ -145,6 +156,29 @@ def run_star_schema(spark: SparkSession, model: TripModel, warehouse: str) -> Da
     return _summary(spark, counts, "table_name string, layer string, row_count bigint")
 
 
+def export_reports(spark: SparkSession, model: TripModel, out_dir: str) -> DataFrame:
+    """Export the reports and dimensions as one CSV file each below ``out_dir``, replacing earlier ones.
+
+    Returns every line of every file with the name of its export.
+    """
+    exports = {"analytics_card_vs_cash_share_month": model.payment_share_star(), "analytics_daily_metrics": model.daily_metrics(),
+               "analytics_tip_rate_borough_hour": model.tip_rate(), "analytics_top_od_pairs_monthly": model.top_routes(),
+               "dim_date": model.dim_date_named, "dim_zone": model.dim_zone}
+    lines = []
+    for name, table in exports.items():
+        write_single_csv(table, f"{out_dir}/{name}")
+        lines.append(csv_lines(spark, f"{out_dir}/{name}").select(F.lit(name).alias("export_name"), "line"))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def report_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All exports of the landed tables, line by line."""
+    model = TripModel(spark, tables_dir)
+    silver = model.persist_silver()  # read by every export
+    model.__dict__["fact"] = fact_trip(silver)
+    return export_reports(spark, model, new_work_dir(spark, "exports"))
+
+
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First full build of the star schema from every landed trip row."""
     return run_star_schema(spark, TripModel(spark, tables_dir), new_work_dir(spark, "star"))

@@ -104,6 +104,14 @@ def restatement_status(spark: SparkSession, fact_path: str, state_path: str | No
                  .select("update_id", "trip_sk", status.alias("status"), *RESTATED_COLUMNS))
 
 
+def fact_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """The fact with its restatements as it stood at ``as_of``: made from what had landed by then."""
+    landed = None if as_of is None else F.col("ingested_at") <= F.lit(as_of)
+    m = TripModel(spark, tables_dir, landed)
+    updates = m.tables.updates if landed is None else m.tables.updates.where(landed)
+    return restated(m.fact, stage_restatements(updates))
+
+
 def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact in full, merge the restatement feed into it, return the merged fact."""
     m = TripModel(spark, tables_dir)

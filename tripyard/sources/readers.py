@@ -6,8 +6,12 @@ filters into the Parquet scan of whatever a caller selects later.
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +23,31 @@ from tripyard.sources.schemas import (
     ZONE_LOOKUP_SCHEMA,
 )
 
+_log = logging.getLogger(__name__)
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column its declared schema requires."""
 
 
-def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
+def missing_columns(present: list[str], schema: T.StructType, optional: Container[str] = ()) -> list[str]:
+    """Declared columns that are absent in any case of letters, but for ``optional`` ones."""
+    names = {name.lower() for name in present}
+    return [f.name for f in schema.fields if f.name.lower() not in names and f.name not in optional]
+
+
+def conform(df: DataFrame, schema: T.StructType, what: str, optional: Container[str] = ()) -> DataFrame:
     """Select the declared columns with their declared types, in order.
 
-    Raises ``MissingColumnError`` when a declared column is absent. Extra input
+    Raises ``MissingColumnError`` when a declared column is absent; one in
+    ``optional`` is NULL instead. Names match in any case of letters, extra input
     columns are dropped. Casts to the type a column already has are removed by
     the optimizer, so a conforming input costs nothing extra.
     """
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
+    if missing := missing_columns(df.columns, schema, optional):
         raise MissingColumnError(f"{what}: missing column(s) {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    absent = missing_columns(df.columns, schema)
+    return df.select(*[(F.lit(None) if f.name in absent else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
@@ -58,10 +70,13 @@ def read_zone_csv(spark: SparkSession, path: str, infer_types: bool = False) ->
 
     With ``infer_types`` False every column is a string, as the raw lookup is
     delivered; with True the CSV reader samples the file to type it. Staging
-    casts the id either way.
+    casts the id either way. Text is kept as it is: blanks, commas, doubled quotes
+    and line breaks within quotes. An empty field is NULL, a quoted one empty text.
     """
     return (spark.read.option("header", True)
             .option("inferSchema", infer_types)
+            .option("escape", '"').option("multiLine", True)
+            .option("nullValue", "\0")  # else quoted empty text would be NULL too
             .csv(path))
 
 
@@ -85,35 +100,62 @@ def read_monthly_trip_files(spark: SparkSession, files: Mapping[str, str]) -> Da
     return out
 
 
+def file_schemas(spark: SparkSession, paths: list[str], at_once: int = 16) -> dict[str, T.StructType]:
+    """The schema of each Parquet file. Tasks read the footers, those of ``at_once`` files at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(paths, pool.map(lambda path: spark.read.parquet(path).schema, paths)))
+
+
+class RejectedFile(NamedTuple):
+    """A trip file that was left out whole, and the columns it lacks."""
+
+    path: str
+    month: str
+    missing: list[str]
+
+
 def read_landed_trip_folder(spark: SparkSession, folder: str,
                             month_pattern: str = r".*(?<![0-9A-Za-z])(\d{4}-\d{2})(?![0-9A-Za-z-])",
-                            landing_time: bool = False) -> DataFrame:
-    """One scan over a folder of monthly files, the month taken from each file's path.
-
-    Suits thousands of files better than a union of per-file scans: the file
-    month comes from the hidden ``_metadata.file_path`` column: the last
-    ``yyyy-MM`` in the path that is not part of a longer token, so a month in a
-    folder or in a file name both work. Raises when a file has no month in its
-    path or lacks a declared column. With ``landing_time``, ``ingested_at`` is
-    when the row's file was written.
+                            landing_time: bool = False, optional: Container[str] = (),
+                            rejected: list[RejectedFile] | None = None) -> DataFrame:
+    """A folder of monthly trip files, the month taken from each file's path.
+
+    Files may differ: columns match by name in any case of letters and any position,
+    extra ones are ignored, and values are cast to the declared types. Files of one
+    schema share a scan, so thousands of files need few.
+
+    The month is the last ``yyyy-MM`` in the path that is not part of a longer
+    token, so one in a folder or in a file name both work; a file without a month
+    is an error. So is one that lacks a declared column not in ``optional``, unless
+    ``rejected`` is a list: then the file is left out and added to it. With
+    ``landing_time``, ``ingested_at`` is when the row's file was written.
     """
     raw_schema = T.StructType([f for f in TRIP_RECORD_SCHEMA.fields
                                if f.name not in ("source_month", "ingested_at")])
-    df = spark.read.option("recursiveFileLookup", True).parquet(folder)
-    # The scan takes its columns from one file and would fill those that others lack with NULLs.
-    for file in df.inputFiles():
-        if not re.match(month_pattern, file):
-            raise ValueError(f"{file}: no month in the path")
-        conform(spark.read.parquet(file), raw_schema, file)
-    tagged = (conform(df.select("*", F.col("_metadata.file_path").alias("_file"),
-                                F.col("_metadata.file_modification_time").alias("_written")),
-                      T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType()),
-                                                        T.StructField("_written", T.TimestampType())]),
-                      "trip folder")
-              .withColumn("source_month", F.regexp_extract("_file", month_pattern, 1)))
+    # With a declared schema, listing the files opens none of them.
+    paths = spark.read.schema(raw_schema).option("recursiveFileLookup", True).parquet(folder).inputFiles()
+    alike: dict[str, list[str]] = {}
+    schemas = file_schemas(spark, sorted(paths))
+    for path, schema in schemas.items():
+        month = re.match(month_pattern, path)
+        if not month:
+            raise ValueError(f"{path}: no month in the path")
+        if missing := missing_columns(schema.names, raw_schema, optional):
+            if rejected is None:
+                raise MissingColumnError(f"{path}: missing column(s) {', '.join(missing)}")
+            _log.warning("%s (%s) is left out: missing column(s) %s", path, month[1], ", ".join(missing))
+            rejected.append(RejectedFile(path, month[1], missing))
+        else:
+            alike.setdefault(schema.json(), []).append(path)
+    kept = T.StructType(raw_schema.fields + [T.StructField("_file", T.StringType()), T.StructField("_written", T.TimestampType())])
+    parts = [conform(spark.read.schema(schemas[same[0]]).parquet(*same).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_written")),
+        kept, "trip folder", optional) for same in alike.values()]
+    trips = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], kept)
+    trips = trips.withColumn("source_month", F.regexp_extract("_file", month_pattern, 1))
     if landing_time:
-        tagged = tagged.withColumn("ingested_at", F.col("_written"))
-    return tagged.drop("_file", "_written")
+        trips = trips.withColumn("ingested_at", F.col("_written"))
+    return trips.drop("_file", "_written")
 
 
 class TripTables:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripyard.functions.columns import plain_double_text
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -29,14 +32,23 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "pickup_dat
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a small report as one CSV file with a header.
+    """Write a small report as one CSV file with a header, replacing an earlier one.
 
-    Only for report-sized results: all rows pass through one task. Text is
-    written unchanged (Spark's CSV writer would otherwise trim blanks).
+    Only for report-sized results: all rows pass through one task. Text is written
+    unchanged, and in quotes only if it holds a comma, quote or line break, with
+    inner quotes doubled. Doubles are plain decimals in their shortest form. NULL
+    and empty text are both an empty field.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
+    plain = [plain_double_text(c).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    (df.select(plain).coalesce(1).write.mode("overwrite").option("header", True)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+       .option("escape", '"').option("emptyValue", "").csv(path))
+
+
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a small CSV file, header included; a quoted line break doesn't end one."""
+    lines = F.regexp_extract_all("value", F.lit(r'(?:[^"\n]++|"[^"]*+")++'), F.lit(0))
+    return spark.read.text(path, wholetext=True).select(F.explode(lines).alias("line"))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

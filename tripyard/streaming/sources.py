@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.sources.readers import conform
+from tripyard.sources.readers import MissingColumnError, file_schemas, missing_columns
 from tripyard.sources.schemas import TRIP_RECORD_SCHEMA, TRIP_UPDATE_SCHEMA
 
 
@@ -37,8 +37,10 @@ def require_declared_columns(batch: DataFrame, schema=TRIP_RECORD_SCHEMA) -> Dat
     the batch without the file column.
     """
     spark = batch.sparkSession
-    for row in batch.select(SOURCE_FILE).distinct().collect():
-        conform(spark.read.parquet(row[0]), schema, row[0])
+    files = [row[0] for row in batch.select(SOURCE_FILE).distinct().collect()]
+    for file, present in file_schemas(spark, files).items():
+        if missing := missing_columns(present.names, schema):
+            raise MissingColumnError(f"{file}: missing column(s) {', '.join(missing)}")
     return batch.drop(SOURCE_FILE)
 
 
