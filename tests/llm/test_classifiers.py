@@ -5,6 +5,7 @@ import random
 import pandas as pd
 import pytest
 
+from tripyard.llm.labelled import labelled_sample
 from tripyard.llm.quality import fit_quality, with_quality
 from tripyard.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -42,3 +43,10 @@ def test_naming_a_group_moves_a_score_little(texts):
     model = fit_toxicity(texts, texts)
     plain, named, insulted = model.score(pd.Series(["bara kese loti", "bara kese loti women", "bara kese loti grumph"]))
     assert abs(named - plain) < 0.05 and insulted > 0.3
+
+
+def test_sample_keeps_its_limit_with_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(100)] + [(i, "x") for i in range(2, 9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 9, 1) for i in range(40)], "doc_id long, toxic int")
+    assert labelled_sample(docs, labels, "toxic", 5).count() == 5
+    assert labelled_sample(docs, labels, "toxic", 50).count() == 8

@@ -30,3 +30,13 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = corpus_pipeline.without_benchmark(spark, table(leaking + rows[:1]), str(tmp_path)).collect()
     assert {tuple(r) for r in kept} == {(7, text(8)), (None, text(10)), (1, text(1))}
+
+
+def test_nothing_goes_without_a_reason(spark, tmp_path):
+    """No document is labelled, and a benchmark item is one common word."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(30)) + " yes", "en", "s", 5, 1) for i in range(10)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, _toxicity int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "Yes!")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r[:6] for r in map(tuple, corpus_pipeline.run(spark, str(tmp_path)).collect())) == sorted(map(tuple, docs.collect()))

@@ -57,6 +57,17 @@ def test_formatted_turns_mark_what_is_learned(spark):
     assert turn.formatted[turn.learned_from:turn.learned_to] == "yes \\\\ no \\</turn>\n"
 
 
+def test_large_ids_beside_a_null_stay_exact(spark):
+    turns = spark.createDataFrame([(2**53 + 1, 2**53 + 3, "user", "hi"), (None, None, "user", "ho")], "conv_id long, turn long, role string, text string")
+    assert {(r.conversation, r.turn) for r in format_turns(turns).collect()} == {(2**53 + 1, 2**53 + 3), (None, None)}
+
+
+def test_mixing_leaves_other_columns_alone(spark):
+    rows = [(i, "s", 7, 8, 9) for i in range(5)]
+    done = mixed(spark.createDataFrame(rows, "doc_id int, source string, _n int, phases int, n int"))
+    assert sorted(tuple(r)[:5] for r in done.collect()) == rows
+
+
 @pytest.mark.parametrize("shares", [{"a": 5, "b": 3, "c": 1, "d": 1}, {s: i % 7 + 1 for i, s in enumerate("abcdefghijkl")}, {"a": 1}])
 def test_sources_stay_within_a_block_of_their_share(shares):
     places, period = pfair_period(shares), sum(shares.values())

@@ -8,10 +8,10 @@ the template or backslashes, more of the text is escaped until it does.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HEAD, END = "### ", "</turn>\n"
 #: Roles whose text a model learns to write.
@@ -58,17 +58,14 @@ def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     conversation may be longer than fits into one task. All rows are kept;
     null roles and texts count as empty.
     """
-    def written(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            parts = [render(r, t) for r, t in zip(frame["role"], frame["text"])]
-            learned = frame["role"].isin(LEARNED)
-            begin = pd.Series([len(head) for head, _ in parts], index=frame.index, dtype="Int64")
-            length = pd.Series([len(body) for _, body in parts], index=frame.index, dtype="Int64")
-            yield frame[["conversation", "turn", "role"]].assign(
-                formatted=[head + body + END for head, body in parts],
-                learned_from=begin.where(learned), learned_to=(begin + length).where(learned))
+    @F.pandas_udf("formatted string, learned_from long, learned_to long")
+    def written(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        parts = [render(r, t) for r, t in zip(roles, texts)]
+        learned = roles.isin(LEARNED).to_numpy()
+        begin = pd.Series([len(head) for head, _ in parts], dtype="Int64")
+        end = begin + pd.Series([len(body) for _, body in parts], dtype="Int64")
+        return pd.DataFrame({"formatted": [head + body + END for head, body in parts],
+                             "learned_from": begin.where(learned), "learned_to": end.where(learned)})
 
     named = turns.selectExpr(f"`{conversation}` conversation", f"`{turn}` turn", f"`{role}` role", f"`{text}` text")
-    kinds = dict(named.dtypes)
-    return named.mapInPandas(written, f"conversation {kinds['conversation']}, turn {kinds['turn']}, role string, "
-                                      "formatted string, learned_from long, learned_to long")
+    return named.withColumn("part", written("role", "text")).select("conversation", "turn", "role", "part.*")

@@ -29,6 +29,23 @@ def discard(table: DataFrame) -> None:
     files.delete(table.sparkSession, table.stored_in)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """All columns packed into one, ``_row``, so that work columns beside it can't clash with theirs."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+
+
+def brought_back(docs: DataFrame, columns: list[str], out: str, value: Column) -> DataFrame:
+    """The ``columns`` that ``set_aside`` packed, and ``value`` as column ``out``, replacing one of that name."""
+    return docs.select(*[F.col(f"_row.`{c}`").alias(c) for c in columns if c != out], value.alias(out))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that is no column of ``df``."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def matched(rows: DataFrame, table: DataFrame, key: str, frequency: str, heavy: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with ``table``, which has one row per ``key``, however often a key occurs in ``rows``.
 

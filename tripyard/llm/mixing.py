@@ -21,7 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.common import stored
+from tripyard.llm.common import brought_back, set_aside, stored
 
 BLOCK = 16
 #: What the default shares add up to, about.
@@ -81,8 +81,9 @@ def mixed(docs: DataFrame, shares: Mapping[str, int] | None = None, doc_id: str
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A source is numbered in buckets, so that a large one is spread over many tasks.
-    named = docs.drop(out).withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("\0"))).withColumn(
-        "_order", F.xxhash64(F.col(doc_id))).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+    own_id, own_source = F.col(f"_row.`{doc_id}`"), F.col(f"_row.`{source}`").cast("string")
+    named = set_aside(docs).withColumn("_source", F.coalesce(own_source, F.lit("\0"))).withColumn(
+        "_order", F.xxhash64(own_id)).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     sizes = stored(named.groupBy("_source", "_bucket").agg(F.count("*").alias("n")), "bucket-sizes")
     documents = {r["_source"]: r["n"] for r in sizes.groupBy("_source").agg(F.sum("n").alias("n")).collect()}
     if not documents:
@@ -97,11 +98,11 @@ def mixed(docs: DataFrame, shares: Mapping[str, int] | None = None, doc_id: str
     before = F.sum("n").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("n")
     starts = sizes.select("_source", "_bucket", before.alias("_before"))
 
-    own = Window.partitionBy("_source", "_bucket").orderBy("_order", doc_id)
+    own = Window.partitionBy("_source", "_bucket").orderBy("_order", own_id)
     placed = named.withColumn("_n", F.row_number().over(own) - 1).join(starts, ["_source", "_bucket"]).join(plan, "_source")
     placed = placed.withColumn("_n", F.col("_n") + F.col("_before")).withColumn("_block", F.floor(F.col("_n") / block))
     placed = placed.withColumn("_phase", F.get(F.filter("phases", lambda p: (p["first"] <= F.col("_block")) & (F.col("_block") < p["end"])), F.lit(0)))
     phase, k = F.col("_phase"), F.col("_block") - F.col("_phase.first")
     share = F.size(phase["places"])
     place = phase["begin"] + F.floor(k / share) * phase["period"] + F.get(phase["places"], (k % share).cast("int"))
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns if c != out], (place * block + F.col("_n") % block).alias(out))
+    return brought_back(placed, docs.columns, out, place * block + F.col("_n") % block)

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.common import regex_spans, running, stored
+from tripyard.llm.common import brought_back, regex_spans, running, set_aside, stored
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -159,11 +159,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
     passed a strict pattern's check. Null texts have none; all rows are kept.
     """
     # Stored, so that texts are searched once for both fitting and reporting.
-    candidates = stored(with_candidates(docs, text, "_candidates"), "personal-data")
+    candidates = stored(with_candidates(set_aside(docs), f"_row.`{text}`", "_candidates"), "personal-data")
     accepted = fit_spans(candidates.select("_candidates"), "_candidates")
     kept = F.filter("_candidates", lambda c: c["strict"] | F.concat_ws(" ", c["votes"], c["form"]).isin(accepted))
     spans = F.transform(kept, lambda c: F.struct(*[c[f].alias(f) for f in ("start", "rank", "kind", "end", "strict")]))
-    return candidates.withColumn(out, F.sort_array(spans)).drop("_candidates")
+    return brought_back(candidates, docs.columns, out, F.sort_array(spans))
 
 
 def redacted(text: str, spans: str) -> Column:

@@ -8,7 +8,7 @@ reported only where complementary parts occur near each other in one text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.common import regex_spans, stored
@@ -40,6 +40,14 @@ def _parts(kind: str) -> Column:
         span["end"].alias("end"), span["match"].alias("match")))
 
 
+def _overlaps(with_: Column) -> Column:
+    """Whether a part overlaps one of the same text for which ``with_`` holds: what began before it ends later, or the next begins within."""
+    earlier = Window.partitionBy("row").orderBy("part.start")
+    later = earlier.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    reach, ahead = F.max(F.when(with_, F.col("part.end"))).over(earlier), F.min(F.when(with_, F.col("part.start"))).over(later)
+    return F.coalesce(reach > F.col("part.start"), F.lit(False)) | F.coalesce(ahead < F.col("part.end"), F.lit(False))
+
+
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts (row, part) with a complementary part at most ``scope`` characters away.
 
@@ -75,14 +83,13 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sc
         df = regex_spans(df, "text", pattern, kind, _NEEDS.get(kind, ""))
     long_enough = lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 1)) >= 8
     df = df.withColumn("assign", F.filter("assign", long_enough))
-    df = df.select("doc_id", F.concat(*map(_parts, STRICT)).alias("sure"), F.concat(*map(_parts, WEAK)).alias("maybe"))
-    apart = F.filter("maybe", lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    found = stored(df.select("doc_id", "sure", F.when(F.size("maybe") > 0, apart).otherwise(F.col("maybe")).alias("maybe"),
+    found = stored(df.select("doc_id", F.concat(*map(_parts, STRICT)).alias("sure"), F.concat(*map(_parts, WEAK)).alias("maybe"),
                              F.monotonically_increasing_id().alias("row")), "secret-parts")
-    named = F.exists("maybe", lambda m: (F.greatest(m["rank"], F.col("part.rank")) == KINDS.index("secret")) & (
-        F.least(m["rank"], F.col("part.rank")) == KINDS.index("identifier")) & (m["start"] < F.col("part.end")) & (F.col("part.start") < m["end"]))
-    parts = (found.where(F.size("maybe") > 0).select("row", "maybe", F.explode(F.concat("sure", "maybe")).alias("part"))
-             .select("row", "part", named.alias("named")))
+    parts = found.where(F.size("maybe") > 0).select("row", F.explode(F.concat("sure", "maybe")).alias("part"))
+    sure, kind = F.col("part.rank") < len(STRICT), F.col("part.kind")
+    parts = parts.withColumn("covered", _overlaps(sure)).where(sure | ~F.col("covered"))
+    named = ((kind == "identifier") & _overlaps(kind == "secret")) | ((kind == "secret") & _overlaps(kind == "identifier"))
+    parts = parts.select("row", "part", named.alias("named"))
     linked = _linked(parts, scope).groupBy("row").agg(F.collect_list("part").alias("linked"))
     return found.join(linked, "row", "left").select("doc_id", F.sort_array(
         F.when(F.col("linked").isNull(), F.col("sure")).otherwise(F.concat("sure", "linked"))).alias("secrets"))
