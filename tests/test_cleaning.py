@@ -121,3 +121,9 @@ def test_durations_ignore_the_session_time_zone(spark):
         assert (row["b"], row["e"], row["h"]) == (40, 40.0, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_dedupe_any_keeps_one_whole_row_per_key(spark):
+    rows = [at("2024-01-01 10:00:00", tip_amount=float(i), passenger_count=float(i)) for i in range(4)] + [at("2024-01-01 10:00:00", VendorID=None)] * 3
+    kept = cleaning.dedupe_any(stage_trips(trips(spark, *rows))).collect()
+    assert sorted((r.vendor_id is None, r.tip_amount == r.passenger_count or r.vendor_id is None) for r in kept) == [(False, True), (True, True)]

@@ -148,3 +148,15 @@ def test_sequencing_splits_a_hot_key_and_matches_a_window(spark):
     cols = ["k", "t", "u", "_seq", "_next", "_count"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_drift_names_missing_extra_and_changed_trips(spark):
+    same, gone, new = at("2024-01-10 08:00:00"), at("2024-01-11 08:00:00"), at("2024-01-12 08:00:00")
+    moved = at("2024-01-13 08:00:00")
+    drift = incremental.fact_drift(fact_of(spark, same, gone, {**moved, "tip_amount": 1.0}), fact_of(spark, same, new, moved))
+    assert {(r.pickup_date.day, r.status) for r in drift.collect()} == {(11, "extra"), (12, "missing"), (13, "changed")}
+
+
+def test_reload_without_any_valid_trip(spark, tmp_out):
+    folder = write_tables(f"{tmp_out}/in", trips(spark, at("2024-01-10 08:00:00", fare_amount=-1.0)), zones(spark))
+    assert incremental.reload_month(spark, folder).collect() == []

@@ -86,3 +86,14 @@ def test_gated_job_writes_everything_when_gate_passes(spark, tmp_out):
                       "daily_metrics": 2, "card_vs_cash_share": 2}
     import glob
     assert len(glob.glob(f"{tmp_out}/out/output/csv_daily_metrics/*.csv")) == 1
+
+
+def test_null_counts_per_column(spark):
+    silver = spark.createDataFrame([(ts("2024-01-01 10:00:00"), None, None, 1, None, 2.0, None), (None, None, None, 1, 2, 2.0, None)],
+                                   "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pickup_date date, pu_location_id int, do_location_id int, trip_distance double, fare_amount double")
+    tables = {"silver_trips": silver, "dim_zone": spark.createDataFrame([(None,), (1,)], "zone_id int"),
+              "dim_date": spark.createDataFrame([], "date_day date"), "fact_trip": spark.createDataFrame([("k", None)], "trip_sk string, pickup_date date")}
+    found = {(r.table_name, r.column_name): (r.failures, r.passed) for r in quality.not_null_counts(tables).collect()}
+    nulls = {"pickup_ts": 1, "dropoff_ts": 2, "pickup_date": 2, "pu_location_id": 0, "do_location_id": 1, "trip_distance": 0, "fare_amount": 2}
+    assert found == {**{("silver_trips", c): (n, n == 0) for c, n in nulls.items()}, ("dim_zone", "zone_id"): (1, False),
+                     ("dim_date", "date_day"): (0, True), ("fact_trip", "trip_sk"): (0, True), ("fact_trip", "pickup_date"): (1, False)}

@@ -37,6 +37,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     nodes without out-edges) is spread uniformly, so scores always sum to 1.
     Iterates until the L1 change of one round is at most ``tol``, and raises
     when ``max_iter`` rounds don't reach that.
+
+    What is spread uniformly is the same for all nodes, so it only scales the
+    scores. Each round therefore adds a constant, and the scores are brought to
+    sum 1 at the end; no round has to add up all nodes.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -47,16 +51,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     nodes = _nodes(edges).checkpoint()
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    everything = Window.partitionBy()
 
     def one_round(r: DataFrame) -> DataFrame:
         contrib = (probs.join(r.withColumnRenamed("node", "src"), "src")
                         .groupBy(F.col("dst").alias("node"))
                         .agg(F.sum(F.col("score") * F.col("p")).alias("_c")))
-        spread = (nodes.join(contrib, "node", "left")
-                       .select("node", (F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_d")))
-        return spread.select("node", (F.col("_d") + (F.lit(1.0) - F.sum("_d").over(everything))
-                                      / F.lit(float(n))).alias("score"))
+        return (nodes.join(contrib, "node", "left")
+                     .select("node", (F.lit(damping) * F.coalesce("_c", F.lit(0.0)) + F.lit(1.0 / n)).alias("score")))
 
     done = 0
     while done < max_iter:
@@ -72,7 +73,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                     .agg(F.sum(F.abs(F.col("score") - F.col("_prev"))).alias("d")).first()["d"])
         ranks = nxt
         if delta <= tol:
-            return ranks
+            total = ranks.agg(F.sum("score")).first()[0]
+            return ranks.select("node", (F.col("score") / total).alias("score"))
     raise RuntimeError(f"scores still change by {delta} after {done} rounds")
 
 
