@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
-from tripyard.plans import batch, checks, steps
+from tripyard.plans import batch, checks, incremental, report_refresh, steps
 from tripyard.plans import reference_sql as sql
 
 MONEY = 0.0100001  # results rounded to cents may differ by one cent at exact halves
@@ -56,6 +56,8 @@ CASES = [
     (steps.validate_zones, sql.VALIDATE_ZONES_SQL, 1e-9),
     (steps.surrogate_key, sql.SURROGATE_KEY_SQL, 1e-9),
     (checks.raw_column_profile, sql.RAW_COLUMN_PROFILE_SQL, 0),
+    (incremental.withdraw_month, sql.WITHDRAW_MONTH_SQL, 1e-9),
+    (report_refresh.month_report_refresh, sql.MONTH_REPORT_REFRESH_SQL, MONEY),
 ]
 
 

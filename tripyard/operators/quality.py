@@ -180,25 +180,26 @@ def duration_out_of_range(staged: DataFrame, lo: int = 0, hi: int = 300) -> Data
     return staged.where(~boundary_minutes("pickup_ts", "dropoff_ts").between(lo, hi))
 
 
-def quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
+def quality_suite(tables: dict[str, DataFrame], count_rows: bool = False) -> DataFrame:
     """All 21 declared tests, one row each with ``failures`` and ``passed``.
 
     ``tables`` maps stg_trips, stg_zones, silver_trips, dim_zone, dim_date and
     fact_trip to DataFrames. Row-level tests count violating rows; the unique
-    and accepted-values tests count distinct offending values. Every test runs
-    whatever the others return.
+    and accepted-values tests count distinct offending values, or with ``count_rows``
+    every row that has one. Every test runs whatever the others return.
     """
+    offending = F.coalesce(F.sum("occurrences"), F.lit(0)) if count_rows else F.count(F.lit(1))
     nn = not_null_counts(tables).select("table_name", "column_name",
                                         F.lit("not_null").alias("rule"), "failures")
     rep = repeated_values(tables).groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("n"))
+        offending.alias("n"))
     uniq_keys = tables["fact_trip"].sparkSession.createDataFrame(
         [(t, c) for t, c in UNIQUE_TESTS], "table_name string, column_name string")
     uniq = (uniq_keys.join(rep, ["table_name", "column_name"], "left")
             .select("table_name", "column_name", F.lit("unique").alias("rule"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("failures")))
     acc = unaccepted_payment_types(tables["silver_trips"]).agg(
-        F.count(F.lit(1)).alias("failures")).select(
+        offending.alias("failures")).select(
         F.lit("silver_trips").alias("table_name"), F.lit("payment_type").alias("column_name"),
         F.lit("accepted_values").alias("rule"), F.col("failures").cast("long"))
     orphans = orphan_keys(tables).groupBy("table_name", "column_name").agg(

@@ -45,6 +45,29 @@ def daily_metrics(trips: DataFrame) -> DataFrame:
                  .orderBy("pickup_date"))
 
 
+def net_revenue(fact: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per pickup date: revenue before and after the trips that refunds cancel, and refunds that cancel none.
+
+    ``refunds`` are staged trip rows with negative fares, not cleaned. A refund cancels
+    the trip that is equal to it in vendor, times and zones, with both amounts exactly
+    opposite. One delivered twice counts once, and one without a pickup time has a NULL
+    date. Trips and refunds meet by one aggregation on the trip's key, without a join.
+    """
+    key = ["vendor_id", "pickup_ts", "dropoff_ts", "pu_zone_id", "do_zone_id", "fare_amount", "total_amount"]
+    cancelling = (refunds.withColumnsRenamed({"pu_location_id": "pu_zone_id", "do_location_id": "do_zone_id"})
+                         .withColumns({"fare_amount": -F.col("fare_amount"), "total_amount": -F.col("total_amount")}))
+    known = (fact.select(*key, F.lit(True).alias("is_trip"), F.lit(False).alias("is_refund"))
+                 .unionByName(cancelling.select(*key, F.lit(False).alias("is_trip"), F.lit(True).alias("is_refund")))
+                 .groupBy(*key).agg(F.max("is_trip").alias("is_trip"), F.max("is_refund").alias("is_refund")))
+    trip, refund = F.col("is_trip"), F.col("is_refund")
+    revenue = lambda of: round_half_away(F.coalesce(F.sum(F.when(of, F.col("total_amount"))), F.lit(0.0)), 2)
+    return (known.groupBy(F.to_date("pickup_ts").alias("pickup_date"))
+                 .agg(F.count_if(trip).alias("trip_count"), revenue(trip).alias("gross_revenue"),
+                      F.count_if(trip & refund).alias("cancelled_trips"), revenue(trip & ~refund).alias("net_revenue"),
+                      F.count_if(refund & ~trip).alias("unmatched_refunds"))
+                 .orderBy("pickup_date"))
+
+
 def borough_daily_metrics(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Daily metrics per pickup borough; an unknown pickup zone gives a NULL borough."""
     return (_borough_lookup(fact, dim)

@@ -5,10 +5,12 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import cleaning, occupancy, reports
+from tripyard.operators import cleaning, completeness, occupancy, reports
 from tripyard.plans.model import TripModel
 from tripyard.session import new_work_dir
 from tripyard.sources.sinks import (
@@ -277,3 +279,16 @@ def zone_pair_symmetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips under way per hour, and the most at one instant."""
     return occupancy.trips_in_progress(TripModel(spark, tables_dir).fact)
+
+
+def late_trip_forecast(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = _dt.datetime(2024, 5, 6, tzinfo=_dt.timezone.utc),
+                       first: _dt.date = _dt.date(2024, 4, 1), last: _dt.date = _dt.date(2024, 4, 30)) -> DataFrame:
+    """Trips per date from ``first`` to ``last``: known at ``as_of``, forecast from what had landed by then, and final."""
+    m, then = TripModel(spark, tables_dir), TripModel(spark, tables_dir, F.col("ingested_at") <= F.lit(as_of))
+    expected = completeness.expected_trips(then.fact, completeness.growth_ahead(then.raw_trips, as_of))
+    final = m.fact.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("final_trips"))
+    dates = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("pickup_date"))
+    return (dates.join(expected, "pickup_date", "left").join(final, "pickup_date", "left")
+                 .select("pickup_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("known_trips", "final_trips")],
+                         F.coalesce("estimated_trips", F.lit(0.0)).alias("estimated_trips"))
+                 .orderBy("pickup_date"))

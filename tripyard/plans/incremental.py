@@ -9,6 +9,8 @@
   the cutoff implies; callers may pass their own cutoff.
 * ``refresh_by_landing`` takes the rows that landed since the last run instead,
   so that late rows and stray dates skip nothing.
+* ``withdraw_file`` takes a faulty monthly file back out of the fact, and
+  ``take_in_file`` brings a single one in.
 
 The batch is written once to the shared work folder before it is merged, so a
 lost executor recomputes from that copy and the upsert reads each input once.
@@ -173,13 +175,58 @@ def refresh_by_landing(spark: SparkSession, target: str | StoredTable, trips: Da
     if not table.exists():
         table.load(with_restatements(spark, fact, merge_state_path(table.path)), note)
         return {"mode": "full", **note}
+    return {"mode": "merge", "partitions": merge_copies(spark, table, fact, note), **note}
+
+
+def merge_copies(spark: SparkSession, table: StoredTable, fact: DataFrame, note: dict) -> int:
+    """Merge fact rows into the stored fact, the copy from the latest file winning; returns the number of dates rewritten."""
     new = materialize(spark, fact, "landed_trips")
     dates = partition_values(new, "pickup_date")
     stored = table.read(table_schema(new)).select(*FACT_COLUMNS).where(F.col("pickup_date").isin(dates))
     merged = dedupe_latest(stored.unionByName(new), ["trip_sk", "pickup_date"])
     n = table.replace(with_restatements(spark, merged, merge_state_path(table.path)), note)
     discard(new)
-    return {"mode": "merge", "partitions": n, **note}
+    return n
+
+
+def withdrawn_files(table: StoredTable) -> list[str]:
+    """Months of the files that are withdrawn from the stored fact. Leave them out of later refreshes too."""
+    return table.note().get("withdrawn", [])
+
+
+def withdraw_file(spark: SparkSession, target: str | StoredTable, trips: DataFrame, zones: DataFrame, month: str) -> int:
+    """Take the monthly file of ``month`` out of the stored fact, bringing back the older copies that it had replaced.
+
+    ``trips`` are the landed rows of all files, ``zones`` the staged lookup. Only dates
+    with trips from the file are read and rewritten, and only trips of these dates are
+    cleaned again. A trip that no other file holds leaves the fact. Files withdrawn
+    earlier bring nothing back, so the order doesn't matter, and a second run changes
+    nothing. Returns the number of dates rewritten.
+    """
+    table = target if isinstance(target, StoredTable) else StoredTable(spark, target)
+    table.recover()
+    withdrawn = sorted({month, *withdrawn_files(table)})
+    stored, of_file = table.read().select(*FACT_COLUMNS), F.col("source_month") == month
+    dates = partition_values(stored.where(of_file), "pickup_date")
+    if not dates and withdrawn == withdrawn_files(table):
+        return 0
+    touched = stored.where(F.col("pickup_date").isin(dates))
+    others = stage_trips(trips.where(~F.col("source_month").isin(withdrawn))).where(F.to_date("pickup_ts").isin(dates))
+    gone = touched.where(of_file).select("trip_sk", "pickup_date")
+    older = fact_trip(silver_trips(others, zones)).join(gone, ["trip_sk", "pickup_date"], "left_semi").select(*FACT_COLUMNS)
+    rows = touched.where(~of_file).unionByName(with_restatements(spark, older, merge_state_path(table.path)))
+    return table.replace(rows, {"withdrawn": withdrawn}, whole=dates)
+
+
+def take_in_file(spark: SparkSession, target: str | StoredTable, trips: DataFrame, zones: DataFrame, month: str) -> int:
+    """Merge one monthly file of the landed ``trips`` into the stored fact, also one that was withdrawn.
+
+    Returns the number of dates rewritten.
+    """
+    table = target if isinstance(target, StoredTable) else StoredTable(spark, target)
+    table.recover()
+    fact = fact_trip(silver_trips(stage_trips(trips.where(F.col("source_month") == month)), zones))
+    return merge_copies(spark, table, fact, {"withdrawn": [m for m in withdrawn_files(table) if m != month]})
 
 
 def read_fact(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -275,6 +322,16 @@ def watermark_refresh(spark: SparkSession, tables_dir: str,
     return read_fact(spark, path, m.fact.schema)
 
 
+def withdraw_month(spark: SparkSession, tables_dir: str, month: str = "2024-03") -> DataFrame:
+    """The fact built from all files, after the file of ``month`` was taken back out of it."""
+    from tripyard.session import new_work_dir
+
+    m, path = TripModel(spark, tables_dir), new_work_dir(spark, "fact_withdrawn")
+    refresh_fact(spark, path, m.fact)
+    withdraw_file(spark, path, m.raw_trips, m.stg_zones, month)
+    return read_fact(spark, path, m.fact.schema)
+
+
 def reload_month(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
     """Silver built from the files before ``month``, then ``month`` reloaded into it."""
     from tripyard.session import new_work_dir

@@ -7,6 +7,7 @@ are written once and read back by everything downstream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,17 +126,22 @@ STAR_TABLES = [("stg_trips", "staging"), ("stg_zones", "staging"), ("silver_trip
                ("analytics_tip_rate_borough_hour", "marts")]
 
 
-def run_star_schema(spark: SparkSession, model: TripModel, warehouse: str) -> DataFrame:
+def star_table_paths(warehouse: str) -> dict[str, str]:
+    """Where each table of the star schema is stored below ``warehouse``."""
+    return {name: f"{warehouse}/{layer}/{name}" for name, layer in STAR_TABLES}
+
+
+def run_star_schema(spark: SparkSession, model: TripModel, warehouse: str,
+                    stage: Callable[[DataFrame, str], DataFrame] = publish_view) -> DataFrame:
     """Build or refresh the star schema below ``warehouse`` (one folder per layer).
 
-    Staging is published as views; silver, dimensions and reports are rebuilt
+    Staging is published as views, or as ``stage`` does it; silver, dimensions and reports are rebuilt
     in full; the fact is loaded incrementally by ``trip_sk`` (full load when
     missing). Reports read the stored fact. A failing step raises and leaves
     the tables of earlier steps in place.
     """
-    paths = {name: f"{warehouse}/{layer}/{name}" for name, layer in STAR_TABLES}
-    publish_view(model.stg_trips, "stg_trips")
-    publish_view(model.stg_zones, "stg_zones")
+    paths = star_table_paths(warehouse)
+    staged = {"stg_trips": stage(model.stg_trips, "stg_trips"), "stg_zones": stage(model.stg_zones, "stg_zones")}
     write_table(model.silver, paths["silver_trips"])
     silver = spark.read.schema(model.silver.schema).parquet(paths["silver_trips"])
     model.__dict__["silver"] = silver
@@ -148,8 +154,7 @@ def run_star_schema(spark: SparkSession, model: TripModel, warehouse: str) -> Da
     write_table(reports.daily_metrics(fact), paths["analytics_daily_metrics"])
     write_table(reports.top_routes(fact), paths["analytics_top_od_pairs_monthly"])
     write_table(reports.tip_rate(fact, dim), paths["analytics_tip_rate_borough_hour"])
-    counts = [("stg_trips", "staging", spark.table("stg_trips").count()),
-              ("stg_zones", "staging", spark.table("stg_zones").count())]
+    counts = [(name, "staging", table.count()) for name, table in staged.items()]
     # An empty partitioned table has no file to take a schema from.
     counts += [(name, layer, (fact if name == "fact_trip" else spark.read.parquet(paths[name])).count())
                for name, layer in STAR_TABLES if layer != "staging"]

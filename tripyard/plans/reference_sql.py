@@ -271,6 +271,16 @@ SELECT * FROM stg_trips
 WHERE datediff('minute', pickup_ts, dropoff_ts) < 0
    OR datediff('minute', pickup_ts, dropoff_ts) > 300"""
 
+WITHDRAW_MONTH_SQL = """
+WITH trip_records AS (SELECT * FROM main.trip_records WHERE source_month <> '2024-03'),""" + FACT_TRIP_CTE + """
+SELECT * FROM fact_trip"""
+
+MONTH_REPORT_REFRESH_SQL = "WITH " + FACT_TRIP_CTE + """
+SELECT pickup_date, count(*) AS trip_count, round(sum(total_amount), 2) AS revenue,
+       round(avg(fare_amount / trip_distance) FILTER (trip_distance > 0), 4) AS avg_fare_per_mile,
+       bool_or(source_month = '2024-04') AS refreshed
+FROM fact_trip GROUP BY pickup_date"""
+
 CLEANING_FUNNEL_SQL = "WITH " + SILVER_TRIPS_CTE + """,
 raw_counts AS (
   SELECT source_month, count(*) AS raw_rows,

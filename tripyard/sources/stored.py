@@ -14,7 +14,8 @@ Beside a table at ``path``, folder ``path__changes`` holds the copy while there
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,9 @@ class StoredTable:
         number, kind = self._last()
         if kind != "ready":
             return table
-        waiting = self._in(self._record(f"{number:08d}.ready")["partitions"])
-        return table.where(~waiting).unionByName(reader.parquet(self.staging))
+        record = self._record(f"{number:08d}.ready")
+        table = table.where(~self._in(record["partitions"] + record.get("emptied", [])))
+        return table.unionByName(reader.parquet(self.staging)) if record["partitions"] else table
 
     def load(self, rows: DataFrame, note: dict | None = None) -> None:
         """First load of the whole table. After a stop it counts as missing and is loaded anew."""
@@ -130,24 +132,28 @@ class StoredTable:
             self.replace(rows, files_of=wanted, rows_per_file=per_file)
         return list(wanted)
 
-    def replace(self, rows: DataFrame, note: dict | None = None, files_of: dict[str, int] | None = None, rows_per_file: int = 0) -> int:
+    def replace(self, rows: DataFrame, note: dict | None = None, files_of: dict[str, int] | None = None, rows_per_file: int = 0,
+                whole: Iterable = ()) -> int:
         """Puts ``rows`` in place of every partition that they have a row of: all of them or none. Returns their number.
 
-        ``note`` is kept with the change, so that what it says, such as a watermark, moves exactly when the rows do.
+        Partitions of the values in ``whole`` lose their rows even if ``rows`` has none to put there. ``note`` is kept
+        with the change and adds to earlier notes, so that what it says, such as a watermark, moves exactly when the rows do.
         """
         self.recover()
         self._put(rows, self.staging, files_of, rows_per_file)
         self.on_step("staged")
         names = self.partitions(self.staging)
+        given = {f"{self.partition_col}={value}" for value in whole}
+        emptied = [name for name in self.partitions() if name in given and name not in names]
         number = self._last()[0] + 1
-        self._write(number, "ready", {"partitions": names, "note": note or self.note(),
+        self._write(number, "ready", {"partitions": names, "emptied": emptied, "note": {**self.note(), **(note or {})},
                                       "files_of": files_of, "rows_per_file": rows_per_file})
         self.on_step("decided")
         self._finish(number)
         # Written by this very call, so it can go as a folder.
         files.delete(self.spark, self.staging)
         self.on_step("finished")
-        return len(names)
+        return len(names) + len(emptied)
 
     def _finish(self, number: int) -> None:
         record = self._record(f"{number:08d}.ready")
@@ -156,6 +162,13 @@ class StoredTable:
             part = self.spark.read.parquet(self.staging).where(self._in(names[i:i + self.at_once]))
             self._put(part, self.path, record["files_of"], record["rows_per_file"])
             self.on_step("stored")
+        if emptied := record.get("emptied"):
+            # A file without rows takes the place of the others, so that the table can still be read.
+            nothing = self.spark.createDataFrame([], self.spark.read.parquet(self.path).drop(self.partition_col).schema)
+            clear = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet
+            with ThreadPoolExecutor(8) as pool:
+                list(pool.map(clear, [f"{self.path}/{name}" for name in emptied]))
+            self.on_step("stored")
         self._write(number, "done", {"note": record["note"]})
 
     def recover(self) -> bool:
