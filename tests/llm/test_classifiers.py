@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from tripyard.llm.labelled import labelled_sample
-from tripyard.llm.quality import fit_quality, with_quality
+from tripyard.llm.quality import NEIGHBOURS, described, fit_quality, with_quality
 from tripyard.llm.toxicity import fit_toxicity, with_toxicity
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu") for b in ("ra", "se", "ti", "vo", "xu", "za")]
@@ -39,6 +39,25 @@ def test_held_out_accuracy(spark, texts, fit, apply, label, out):
     assert {r[out] for r in unlabelled.collect()} == {0.5}
 
 
+def test_words_decide_where_shapes_are_alike(spark):
+    """Made up: good and poor prose of the same shapes, from two vocabularies."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(WORDS[:15] if i % 3 else WORDS[15:], k=60)), int(i % 3 > 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = with_quality(docs, fit_quality(docs, docs.where("doc_id % 4 != 0"))).where("doc_id % 4 = 0").collect()
+    assert sum((r.quality_score >= 0.5) == r.quality for r in scored) / len(scored) > 0.95
+
+
+def test_votes_equal_plain_cosines(texts):
+    model = fit_quality(texts, texts)
+    some = [r.text for r in texts.orderBy("doc_id").limit(20).collect()]
+    for text, score in zip(some, model.score(pd.Series(some))):
+        vector = model.embed([described(text)])[0]
+        near = sorted(((float(vector @ other), float(label)) for other, label in zip(model.vectors, model.labels)), reverse=True)[:NEIGHBOURS]
+        votes = [(max(alike, 0.01) ** 8, label) for alike, label in near]
+        assert score == pytest.approx(sum(v * label for v, label in votes) / sum(v for v, _ in votes), abs=0.01)
+
+
 def test_naming_a_group_moves_a_score_little(texts):
     model = fit_toxicity(texts, texts)
     plain, named, insulted = model.score(pd.Series(["bara kese loti", "bara kese loti women", "bara kese loti grumph"]))

@@ -1,8 +1,8 @@
 """Quality scores by similarity-weighted votes of labelled documents.
 
-A text is described by how often each word shape occurs in it (capitals, lower
-case, attached symbols, lone symbols) and by how much it repeats words and
-lines. A singular value decomposition of the labelled texts gives short
+A text is described by its words, hashed into bins, by how often each word shape
+occurs in it (capitals, lower case, attached symbols, lone symbols) and by how much it
+repeats words and lines. A singular value decomposition of the labelled texts gives short
 vectors. Every text's vector is compared with all labelled ones by cosine, and
 its nearest neighbours' labels vote with their similarity as weight.
 """
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,11 @@ from tripyard.llm.labelled import labelled_sample
 
 SAMPLE_ROWS = 5_000
 DIMENSIONS = 48
+#: Terms beside the bins of words: word shapes and marks.
 TERMS = 600
+WORD_BINS = 512
+#: Words say less about quality than shapes do, so they weigh less.
+WORD_WEIGHT = 0.1
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 #: Labelled vectors are compared with so many texts at once.
@@ -38,20 +43,22 @@ def _steps(share: float) -> int:
     return min(10, int(share * 10))
 
 
-def shapes(text: str | None) -> dict[str, float]:
-    """Relative frequency of each word shape, and marks for repetition, length and mean word length."""
+def described(text: str | None) -> dict[str, float]:
+    """Relative frequency of each bin of words and each word shape, and marks for repetition, length and mean word length."""
     text = text or ""
     words = text.split()
     if not words:
         return {"(empty)": 1.0}
     distinct = Counter(words)
-    found = Counter()
+    found, bins = Counter(), Counter()
     for word, n in distinct.items():
+        bins[crc32(word.lower().encode(errors="replace")) % WORD_BINS] += n
         shape = word
         for pattern, to in _SHAPES:
             shape = pattern.sub(to, shape)
         found[shape[:12]] += n
     result = {shape: n / len(words) for shape, n in found.items()}
+    result |= {f"(word {at})": WORD_WEIGHT * n / len(words) for at, n in bins.items()}
     lines = [line for line in text.split("\n") if line]
     result[f"(words said before {_steps(1 - len(distinct) / len(words))})"] = 0.3
     result[f"(same word again {_steps(sum(map(eq, words, words[1:])) / len(words))})"] = 0.5
@@ -85,7 +92,7 @@ class QualityModel:
             return pd.Series(np.full(len(texts), 0.5))
         scores = [np.zeros(0)]
         for begin in range(0, len(texts), BLOCK):
-            alike = self.embed([shapes(t) for t in texts.iloc[begin:begin + BLOCK]]) @ self.vectors.T
+            alike = self.embed([described(t) for t in texts.iloc[begin:begin + BLOCK]]) @ self.vectors.T
             k = min(neighbours, alike.shape[1])
             nearest = np.argpartition(-alike, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(alike, nearest, 1), 0.01).astype(float) ** 8
@@ -97,12 +104,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
                 terms: int = TERMS, dimensions: int = DIMENSIONS) -> QualityModel:
     """Fit on at most ``rows`` labelled documents; without any, every text scores one half."""
     @F.pandas_udf("map<string,double>")
-    def described(texts: pd.Series) -> pd.Series:
-        return texts.map(shapes)
+    def shares(texts: pd.Series) -> pd.Series:
+        return texts.map(described)
 
-    sample = labelled_sample(docs, labels, label, rows).select("label", described("text").alias("shares")).collect()
+    sample = labelled_sample(docs, labels, label, rows).select("label", shares("text").alias("shares")).collect()
     seen = Counter(term for row in sample for term in row["shares"])
-    names = [t for t, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:terms]]
+    names = [t for t, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:terms + WORD_BINS]]
     weights = np.array([np.log(1 + len(sample) / seen[t]) for t in names], np.float32)
     model = QualityModel({t: i for i, t in enumerate(names)}, weights, np.eye(len(names), dtype=np.float32),
                          np.zeros((0, 0), np.float32), np.array([r["label"] for r in sample], np.float32))
