@@ -77,14 +77,24 @@ def test_sources_stay_within_a_block_of_their_share(shares):
             assert abs(sum(p < t for p in own) - t * shares[source] / period) < 1
 
 
-def test_schedule_places_every_block_once():
-    blocks = {"a": 100, "b": 7, "c": 0, "d": 31}
-    taken = []
-    for source, phases in schedule(blocks, {"a": 2, "b": 3, "c": 1, "d": 1}).items():
-        assert sum(p["end"] - p["first"] for p in phases) == blocks[source]
+@pytest.mark.parametrize("blocks, shares", [
+    ({"a": 100, "b": 7, "c": 0, "d": 31}, {"a": 2, "b": 3, "c": 1, "d": 1}),
+    ({i: i % 40 + 1 for i in range(300)}, {i: i % 5 + 1 for i in range(300)})])
+def test_schedule_places_every_block_once(blocks, shares):
+    placed, taken = dict.fromkeys(blocks, 0), []
+    for p in schedule(blocks, shares):
+        assert p["first"] == placed[p["source"]] < p["end"]
+        placed[p["source"]] = p["end"]
         taken += [p["begin"] + k // len(p["places"]) * p["period"] + p["places"][k % len(p["places"])]
-                  for p in phases for k in range(p["end"] - p["first"])]
-    assert sorted(taken) == list(range(138))
+                  for k in range(p["end"] - p["first"])]
+    assert placed == blocks and sorted(taken) == list(range(sum(blocks.values())))
+
+
+def test_many_sources_and_rows_without_an_id_are_mixed(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").alias("n"),
+                                    F.when(F.col("id") % 2 > 0, F.lit("large")).otherwise(F.concat(F.lit("s"), F.col("id") % 700)).alias("source"))
+    found = mixed(rows, block=4)
+    assert found.select("position").distinct().count() == found.select("n").distinct().count() == 6000
 
 
 def test_all_documents_are_mixed(spark):
