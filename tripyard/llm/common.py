@@ -46,14 +46,15 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def matched(rows: DataFrame, table: DataFrame, key: str, frequency: str, heavy: int = 1000) -> DataFrame:
+def matched(rows: DataFrame, table: DataFrame, key: str, frequency: str, total: int | None = None, heavy: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with ``table``, which has one row per ``key``, however often a key occurs in ``rows``.
 
-    Column ``frequency`` of ``table`` says how often. Fewer than ``heavy`` keys can make
-    up more than one in ``heavy`` rows each; they are joined where the rows are, the others
-    after a shuffle.
+    Column ``frequency`` of ``table`` says how often, and ``total`` how many rows there are,
+    if known. Few keys, about ``heavy`` at most, can make up more than one in ``heavy`` rows
+    each; they are joined where the rows are, the others after a shuffle.
     """
-    total = table.agg(F.sum(frequency)).first()[0] or 0
+    if total is None:
+        total = table.agg(F.sum(frequency)).first()[0] or 0
     often = F.broadcast(table.where(F.col(frequency) * heavy > total))
     seldom = table.where(F.col(frequency) * heavy <= total)
     return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(seldom, key))

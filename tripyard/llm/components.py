@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.common import stored
+from tripyard.llm.common import matched, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Takes links (src, dst). Alternates two steps until nothing changes: first
     every node's larger neighbours, then its smaller ones, are linked to the
     smallest node it knows. Each step keeps the components and never adds
-    links, and chains shrink by half or more, so few rounds are needed.
+    links, and chains shrink by half or more, so few rounds are needed. A node
+    with a large share of all links is spread over many tasks.
     """
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -23,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = state(edges)
     while True:
         both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a").select(F.explode(F.array(
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("a", "low"))
+        large = stored(matched(both.where("b > a"), lowest, "a", "n", before[0]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        small = (matched(large, lowest, "a", "n", before[0]).select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
             .select("link.*").where("a != b").distinct())
         edges = stored(small, "links")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.common import stored
+from tripyard.llm.common import matched, stored
 from tripyard.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -136,10 +136,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     prints = stored(with_simhash(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words=shingle_words)
                     .select("doc_id", "simhash"), "simhash")
-    distinct = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    distinct = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "simhash-distinct")
     groups = connected_components(simhash_links(distinct.select("simhash"), max_distance))
-    grouped = distinct.join(groups, distinct["simhash"] == groups["node"], "left").select(
-        "simhash", "first", F.coalesce("component", "simhash").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    grouped = stored(distinct.join(groups, distinct["simhash"] == groups["node"], "left").select(
+        "simhash", "first", "copies", F.coalesce("component", "simhash").alias("component")), "simhash-grouped")
+    smallest = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("members")), "simhash-smallest")
+    named = stored(matched(grouped, smallest, "component", "members").select("simhash", "copies", "component_id"), "simhash-named")
+    return matched(prints, named, "simhash", "copies").select("doc_id", "simhash", "component_id")
