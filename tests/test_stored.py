@@ -14,6 +14,7 @@ from tripyard.operators.cleaning import silver_trips
 from tripyard.operators.staging import stage_trips, stage_zones
 from tripyard.plans import incremental, merge
 from tripyard.sources import files
+from tripyard.sources.sinks import rebalanced
 from tripyard.sources.stored import StoredTable
 
 
@@ -60,6 +61,42 @@ def test_a_stop_loses_and_doubles_no_row(spark, tmp_out, step, count, changed):
     assert table.note() == {"until": 1}
 
 
+def test_a_change_writes_its_rows_once(spark, tmp_out):
+    path, staged = f"{tmp_out}/table", {}
+    data = lambda folder: [name for name, _ in files.entries(spark, folder) if name.startswith("part-")]
+    StoredTable(spark, path).load(days(spark, (1, "a", D1), (2, "b", D2)))
+
+    def on_step(step):
+        if step == "decided":
+            staged.update({d: data(f"{path}__changes/rows/pickup_date={d}") for d in (D2, D3)})
+    StoredTable(spark, path, on_step=on_step).replace(days(spark, (3, "c", D2), (4, "d", D3)))
+    assert all(staged.values()) and {d: data(f"{path}/pickup_date={d}") for d in (D2, D3)} == staged
+    assert rows_of(spark.read.parquet(path)) == rows_of(days(spark, (1, "a", D1), (3, "c", D2), (4, "d", D3)))
+
+
+def test_restating_leaves_stored_rows_where_they_lie(spark, tmp_out):
+    rows = [at(f"2024-01-{d:02d} 08:00:00") for d in (1, 2, 2, 3)]
+    fact = star.fact_trip(silver_trips(stage_trips(trips(spark, *rows)), stage_zones(zones(spark))))
+    incremental.refresh_fact(spark, f"{tmp_out}/fact", fact)
+    stored = incremental.read_fact(spark, f"{tmp_out}/fact")
+    feed = [{**rows[i], "update_id": n, "tip_amount": float(n), "ingested_at": dt.datetime(2024, 3, n)} for n, i in enumerate((0, 1, 1, 3), 1)]
+    restatements = merge.stage_restatements(updates(spark, *feed)).localCheckpoint()
+    want = rows_of(incremental.restated(stored, restatements))
+    for most in (1, 2, 100):  # with 1, the day with two restatements is shuffled to meet them
+        parts = list(incremental.restated_in_place(stored, restatements, most))
+        assert sorted(row for part in parts for row in rows_of(part)) == want
+    assert len(parts) == 1 and "SortMergeJoin" not in parts[0]._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row[13] for row in want) == [1.0, 3.0, 4.0]
+
+
+def test_the_hashed_key_stays_out_of_the_shuffle(spark):
+    fact = star.fact_trip(silver_trips(stage_trips(trips(spark, at("2024-01-10 08:00:00", VendorID=None), at("2024-01-11 08:00:00"))), stage_zones(zones(spark))))
+    moved = rebalanced(fact, "pickup_date")
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan.split("RebalancePartitions")[0] and "md5" not in plan.split("RebalancePartitions")[1]
+    assert moved.columns == fact.columns and rows_of(moved.fillna(0)) == rows_of(fact.fillna(0))
+
+
 def test_stopped_first_load_starts_anew(spark, tmp_out):
     table = StoredTable(spark, f"{tmp_out}/table")
     table.load(days(spark, (1, "a", D1)))

@@ -19,6 +19,7 @@ lost executor recomputes from that copy and the upsert reads each input once.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,14 @@ from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS, dedupe_lat
 from tripyard.operators.staging import stage_trips
 from tripyard.operators.star import FACT_COLUMNS, fact_trip
 from tripyard.plans.model import TripModel, discard, materialize
-from tripyard.sources.sinks import table_exists, write_partitioned
+from tripyard.sources.sinks import rebalanced, table_exists, write_partitioned
 from tripyard.sources.stored import StoredTable
 
 #: What a late restatement changes of a trip.
 RESTATED_COLUMNS = ["payment_type", "tip_amount", "trip_distance", "passenger_count"]
 EMPTY_TARGET_CUTOFF = _dt.date(1900, 1, 1)
+#: As many restatements are held in memory by every executor at once, about 50 MB.
+RESTATEMENTS_AT_ONCE = 300_000
 
 
 def high_water_mark(target: DataFrame, date_col: str = "pickup_date",
@@ -111,15 +114,41 @@ def latest_restatements(staged: DataFrame) -> DataFrame:
                     *[F.col(f"_w.{c}").alias(c) for c in RESTATED_COLUMNS])
 
 
-def restated(fact: DataFrame, restatements: DataFrame) -> DataFrame:
-    """Fact rows with the values of each trip's latest restatement, its NULLs included."""
+def restated(fact: DataFrame, restatements: DataFrame, few: bool = False) -> DataFrame:
+    """Fact rows with the values of each trip's latest restatement, its NULLs included.
+
+    ``few`` restatements, known to fit into memory, go to the fact rows instead of meeting them in a shuffle.
+    """
     latest = latest_restatements(restatements).select(
         "trip_sk", "pickup_date", F.struct(*RESTATED_COLUMNS).alias("_restated"))
+    latest = F.broadcast(latest) if few else latest
     return fact.join(latest, ["trip_sk", "pickup_date"], "left").select(*[
         F.when(F.col("_restated").isNotNull(), F.col(f"_restated.{c}")).otherwise(F.col(c)).alias(c)
         if c in RESTATED_COLUMNS else F.col(c) for c in FACT_COLUMNS])
 
 
+def dates_at_once(rows: DataFrame, most: int = RESTATEMENTS_AT_ONCE) -> list[tuple[list, bool]]:
+    """The dates of ``rows`` in groups of at most ``most`` rows (True), a date with more than that by itself (False)."""
+    groups, size = [], most
+    for date, count in sorted(map(tuple, rows.groupBy("pickup_date").count().collect())):
+        if size + count > most:
+            groups, size = [*groups, ([], count <= most)], 0
+        groups[-1][0].append(date)
+        size += count
+    return groups
+
+
+def restated_in_place(stored: DataFrame, restatements: DataFrame, most: int = RESTATEMENTS_AT_ONCE) -> Iterator[DataFrame]:
+    """:func:`restated` for stored fact rows, some dates at a time, so that the fact stays where it lies.
+
+    Only a date with more than ``most`` restatements is shuffled to meet them.
+    """
+    for dates, few in dates_at_once(restatements, most):
+        on_dates = F.col("pickup_date").isin(dates)
+        part = restated(stored.where(on_dates), restatements.where(on_dates), few)
+        yield part if few else rebalanced(part, "pickup_date")
+
+
 def with_restatements(spark: SparkSession, fact: DataFrame, state_path: str) -> DataFrame:
     """Fact rows with all restatements received so far, also those that came before their trip."""
     known = StoredTable(spark, state_path)

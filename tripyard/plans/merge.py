@@ -29,6 +29,7 @@ from tripyard.plans.incremental import (
     read_fact,
     refresh_fact,
     restated,
+    restated_in_place,
     table_schema,
 )
 from tripyard.plans.model import TripModel, discard, materialize
@@ -78,7 +79,7 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
         if known.partitions():
             of_dates = new.unionByName(known.read(table_schema(new)).where(on_dates))
         if set(fact.partitions()) & {f"pickup_date={d}" for d in dates}:
-            partitions = fact.replace(restated(fact.read().where(on_dates), of_dates))
+            partitions = fact.replace(restated_in_place(fact.read().where(on_dates), of_dates))
         note = {"merged_until": mark}
         if known.exists():
             known.replace(of_dates, note)

@@ -7,8 +7,11 @@ that they count. From there on readers take them from the copy, and whoever chan
 the table next finishes putting them in place. Without the record, the table stays as
 it was and the copy is dropped.
 
+Rows are written once: when the replaced partitions are empty, a second record says so,
+and the new files move into them. From then on every file, moved or not, counts.
+
 Beside a table at ``path``, folder ``path__changes`` holds the copy while there is one
-(``rows``) and the records, two small files per change: ``N.ready`` and ``N.done``.
+(``rows``) and the records, small files per change: ``N.ready``, ``N.cleared`` and ``N.done``.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.sources import files
-from tripyard.sources.sinks import write_partitioned
+from tripyard.sources.sinks import CODEC, shuffled, write_partitioned
 
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -84,11 +87,17 @@ class StoredTable:
         With ``schema``, a table without any row can be read too.
         """
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        table = reader.parquet(self.path)
         number, kind = self._last()
         if kind != "ready":
-            return table
+            return reader.parquet(self.path)
         record = self._record(f"{number:08d}.ready")
+        if self._cleared(number):
+            left = [name for name in record["partitions"] if self._files(f"{self.staging}/{name}")]
+            if not left:
+                return reader.parquet(self.path)
+            unmoved = reader.parquet(self.staging)
+            return self.spark.read.schema(unmoved.schema).parquet(self.path).unionByName(unmoved)
+        table = reader.parquet(self.path)
         table = table.where(~self._in(record["partitions"] + record.get("emptied", [])))
         return table.unionByName(reader.parquet(self.staging)) if record["partitions"] else table
 
@@ -100,17 +109,26 @@ class StoredTable:
         self._write(number, "done", {"note": note or self.note()})
         self.on_step("finished")
 
-    def _put(self, rows: DataFrame, folder: str, files_of: dict[str, int] | None, rows_per_file: int = 0) -> None:
-        """Writes partitions into ``folder``; with ``files_of``, each as that many files at least, of limited length."""
+    def _files(self, folder: str) -> list[tuple[str, int]]:
+        """Name and length of the data files in a folder."""
+        return [(name, length) for name, length in files.entries(self.spark, folder) if not name.startswith(("_", "."))]
+
+    def _stage(self, rows: DataFrame | Iterable[DataFrame], files_of: dict[str, int] | None, rows_per_file: int) -> None:
+        """Writes the new partitions beside the table; with ``files_of``, each as that many files at least, of limited length."""
+        if not isinstance(rows, DataFrame):
+            for i, part in enumerate(rows):
+                (part.write.mode("append" if i else "overwrite").partitionBy(self.partition_col).option("compression", CODEC)
+                     .option("partitionOverwriteMode", "static").parquet(self.staging))
+            return None
         if files_of is None:
-            return write_partitioned(rows, folder, self.partition_col, dynamic=folder == self.path)
+            return write_partitioned(rows, self.staging, self.partition_col)
         pieces = F.lit(1)
         if large := [name for name, count in files_of.items() if count > 1]:
             pieces = F.when(self._in(large), max(files_of.values())).otherwise(1)
         # Equal partitions and pieces meet in one task, which writes one file for them.
-        (rows.repartition(self.partition_col, F.pmod(F.xxhash64(*rows.columns), pieces))
+        (shuffled(rows, lambda df: df.repartition(self.partition_col, F.pmod(F.xxhash64(*df.columns), pieces)))
              .write.mode("overwrite").partitionBy(self.partition_col).option("maxRecordsPerFile", rows_per_file)
-             .option("partitionOverwriteMode", "dynamic" if folder == self.path else "static").parquet(folder))
+             .option("compression", CODEC).option("partitionOverwriteMode", "static").parquet(self.staging))
 
     def compact(self, target_mb: float = 128) -> list[str]:
         """Merges the files of each partition that has more than its size calls for; returns the names of those rewritten.
@@ -121,7 +139,7 @@ class StoredTable:
         self.recover()
         wanted, size = {}, 0
         for name in self.partitions():
-            lengths = [length for file, length in files.entries(self.spark, f"{self.path}/{name}") if not file.startswith(("_", "."))]
+            lengths = [length for _, length in self._files(f"{self.path}/{name}")]
             count = max(1, -(-sum(lengths) // int(target_mb * 2**20)))
             # Files of a large partition differ in size, so twice as many as needed still count as few.
             if len(lengths) > (1 if count == 1 else 2 * count):
@@ -132,22 +150,23 @@ class StoredTable:
             self.replace(rows, files_of=wanted, rows_per_file=per_file)
         return list(wanted)
 
-    def replace(self, rows: DataFrame, note: dict | None = None, files_of: dict[str, int] | None = None, rows_per_file: int = 0,
+    def replace(self, rows: DataFrame | Iterable[DataFrame], note: dict | None = None, files_of: dict[str, int] | None = None, rows_per_file: int = 0,
                 whole: Iterable = ()) -> int:
         """Puts ``rows`` in place of every partition that they have a row of: all of them or none. Returns their number.
 
+        Several tables of rows are written one after the other and as they are dealt out: so rows that come from the
+        table's own files need no shuffle.
         Partitions of the values in ``whole`` lose their rows even if ``rows`` has none to put there. ``note`` is kept
         with the change and adds to earlier notes, so that what it says, such as a watermark, moves exactly when the rows do.
         """
         self.recover()
-        self._put(rows, self.staging, files_of, rows_per_file)
+        self._stage(rows, files_of, rows_per_file)
         self.on_step("staged")
         names = self.partitions(self.staging)
         given = {f"{self.partition_col}={value}" for value in whole}
         emptied = [name for name in self.partitions() if name in given and name not in names]
         number = self._last()[0] + 1
-        self._write(number, "ready", {"partitions": names, "emptied": emptied, "note": {**self.note(), **(note or {})},
-                                      "files_of": files_of, "rows_per_file": rows_per_file})
+        self._write(number, "ready", {"partitions": names, "emptied": emptied, "note": {**self.note(), **(note or {})}})
         self.on_step("decided")
         self._finish(number)
         # Written by this very call, so it can go as a folder.
@@ -155,19 +174,37 @@ class StoredTable:
         self.on_step("finished")
         return len(names) + len(emptied)
 
+    def _cleared(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.changes}/{number:08d}.cleared")
+
+    def _clear(self, names: list[str], emptied: list[str]) -> None:
+        """Takes all rows out of these partitions of the table, by writing tables without rows over them."""
+        def over(nothing: DataFrame, by: list[str]) -> Callable[[str], None]:
+            write = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            return (write.partitionBy(*by) if by else write).parquet
+
+        with ThreadPoolExecutor(8) as pool:
+            if emptied:
+                # These keep a file without rows, so that the table can still be read.
+                like = self.spark.read.parquet(self.staging if names else self.path).drop(self.partition_col).schema
+                list(pool.map(over(self.spark.createDataFrame([], like), []), [f"{self.path}/{name}" for name in emptied]))
+                self.on_step("stored")
+            # A partitioned table without rows has no file at all.
+            stored = set(self.partitions())
+            nothing = self.spark.createDataFrame([], "a int, b int")
+            list(pool.map(over(nothing, ["b"]), [f"{self.path}/{name}" for name in names if name in stored]))
+
     def _finish(self, number: int) -> None:
         record = self._record(f"{number:08d}.ready")
         names = record["partitions"]
+        if not self._cleared(number):
+            self._clear(names, record.get("emptied", []))
+            self._write(number, "cleared", {})
         for i in range(0, len(names), self.at_once):
-            part = self.spark.read.parquet(self.staging).where(self._in(names[i:i + self.at_once]))
-            self._put(part, self.path, record["files_of"], record["rows_per_file"])
-            self.on_step("stored")
-        if emptied := record.get("emptied"):
-            # A file without rows takes the place of the others, so that the table can still be read.
-            nothing = self.spark.createDataFrame([], self.spark.read.parquet(self.path).drop(self.partition_col).schema)
-            clear = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet
-            with ThreadPoolExecutor(8) as pool:
-                list(pool.map(clear, [f"{self.path}/{name}" for name in emptied]))
+            for name in names[i:i + self.at_once]:
+                files.make_folder(self.spark, f"{self.path}/{name}")
+                for file, _ in self._files(f"{self.staging}/{name}"):
+                    files.move(self.spark, f"{self.staging}/{name}/{file}", f"{self.path}/{name}/{file}")
             self.on_step("stored")
         self._write(number, "done", {"note": record["note"]})
 
