@@ -23,6 +23,7 @@ from tripyard.operators.star import trip_surrogate_key
 from tripyard.plans.incremental import (
     EMPTY_TARGET_CUTOFF,
     RESTATED_COLUMNS,
+    dates_at_once,
     latest_restatements,
     merge_state_path,
     partition_values,
@@ -34,6 +35,7 @@ from tripyard.plans.incremental import (
 )
 from tripyard.plans.model import TripModel, discard, materialize
 from tripyard.session import new_work_dir
+from tripyard.sources import files
 from tripyard.sources.sinks import write_partitioned
 from tripyard.sources.stored import StoredTable
 
@@ -89,6 +91,20 @@ def merge_restatements(spark: SparkSession, fact_path: str, updates: DataFrame,
     return {"partitions": partitions, "watermark": mark}
 
 
+def restated_trips(spark: SparkSession, fact: DataFrame, latest: DataFrame) -> DataFrame:
+    """Present values of the fact rows that have a restatement; ``latest`` holds one per trip.
+
+    Some dates at a time, few enough restatements to go to the fact rows, which stay where they lie.
+    """
+    path, columns = new_work_dir(spark, "restated_trips"), ["trip_sk", "pickup_date", *RESTATED_COLUMNS]
+    for dates, few in dates_at_once(latest):
+        on_dates = F.col("pickup_date").isin(dates)
+        keys = latest.select("trip_sk", "pickup_date").where(on_dates)
+        found = fact.select(*columns).where(on_dates).join(F.broadcast(keys) if few else keys, ["trip_sk", "pickup_date"], "left_semi")
+        found.write.mode("append").parquet(path)
+    return spark.read.schema(fact.select(*columns).schema).parquet(path) if files.exists(spark, path) else fact.select(*columns)
+
+
 def restatement_status(spark: SparkSession, fact_path: str, state_path: str | None = None) -> DataFrame:
     """What became of every restatement merged so far, one row per ``update_id``.
 
@@ -97,7 +113,7 @@ def restatement_status(spark: SparkSession, fact_path: str, state_path: str | No
     """
     known = StoredTable(spark, state_path or merge_state_path(fact_path)).read().select(*RESTATEMENT_COLUMNS)
     latest = latest_restatements(known).select("trip_sk", "pickup_date", F.col("update_id").alias("_latest"))
-    fact = read_fact(spark, fact_path).select("trip_sk", "pickup_date", *RESTATED_COLUMNS)
+    fact = restated_trips(spark, read_fact(spark, fact_path), latest)
     status = (F.when(F.col("_stored").isNull(), "waiting")
                .when(F.col("update_id") == F.col("_latest"), "applied").otherwise("superseded"))
     return (known.select("update_id", "trip_sk", "pickup_date").join(latest, ["trip_sk", "pickup_date"])
