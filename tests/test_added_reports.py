@@ -73,3 +73,8 @@ def test_source_freshness_thresholds(spark):
     out = {r["source_name"]: (r["age_hours"], r["status"]) for r in audit.source_freshness(
         {"a": fresh, "b": stale, "c": old}, as_of, 1000, 2000).collect()}
     assert out == {"a": (240, "pass"), "b": (1200, "warn"), "c": (2400, "error")}
+
+
+def test_profile_never_sorts_whole_rows(spark, small_dir):
+    plan = audit.raw_column_profile(TripModel(spark, small_dir).raw_trips)._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "trip_distance" in line]

@@ -106,20 +106,27 @@ def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS,
     """Per file month and raw column: rows, NULLs, distinct values, least and greatest value.
 
     NULL counts and extremes come from one wide aggregation (values compared in
-    their own type); exact distinct counts from one long-form aggregation of
-    (month, column, value) that combines repeats map-side before shuffling.
+    their own type), those of texts from the distinct texts, because Spark would sort
+    all rows for them; exact distinct counts from one long-form aggregation of
+    (month, column number, value) that combines repeats map-side before shuffling,
+    for a third of the columns at a time, so that a task holds fewer values at once.
     That second pass moves every value of high-cardinality columns through a
     shuffle; with ``exact_distinct=False`` the distinct counts are HyperLogLog
     estimates (about 1% error) kept inside the wide aggregation instead.
     """
     names = [n for n, _ in fields]
+    texts = [n for n, t in fields if t.typeName() == "string"]
     wide = raw.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(n).isNull()).alias(f"_n_{n}") for n in names],
-        *[F.min(n).alias(f"_lo_{n}") for n in names],
-        *[F.max(n).alias(f"_hi_{n}") for n in names],
+        *[F.min(n).alias(f"_lo_{n}") for n in names if n not in texts],
+        *[F.max(n).alias(f"_hi_{n}") for n in names if n not in texts],
         *([] if exact_distinct else
           [F.approx_count_distinct(n, 0.01).alias(f"_d_{n}") for n in names]))
+    for n in texts:
+        extremes = raw.select(F.col("source_month").alias("_month"), n).distinct().groupBy("_month").agg(
+            F.min(n).alias(f"_lo_{n}"), F.max(n).alias(f"_hi_{n}"))
+        wide = wide.join(extremes, F.col("source_month").eqNullSafe(F.col("_month")), "left").drop("_month")
     long_stats = wide.select("source_month", F.inline(F.array(*[
         F.struct(F.lit(n).alias("column_name"), F.col("_rows").alias("rows"),
                  F.col(f"_n_{n}").cast("long").alias("nulls"),
@@ -136,15 +143,21 @@ def raw_column_profile(raw: DataFrame, fields=RAW_TRIP_FIELDS,
     # For counting, any one-to-one text form will do: Spark's own cast (a
     # double's shortest round-trip digits, -0.0 folded into 0.0) is cheaper
     # than the plain-decimal form printed for the extremes.
-    values = raw.select("source_month", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"),
-                 ((F.col(n) + F.lit(0.0)) if t.typeName() == "double" else F.col(n))
-                 .cast("string").alias("v"))
-        for n, t in fields])))
-    distinct = (values.where(F.col("v").isNotNull())
-                      .select("source_month", "column_name", "v").distinct()
-                      .groupBy("source_month", "column_name")
+    numbered = list(enumerate(fields))
+
+    def distinct_values(some: list) -> DataFrame:
+        values = raw.select("source_month", F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_column"),
+                     ((F.col(n) + F.lit(0.0)) if t.typeName() == "double" else F.col(n))
+                     .cast("string").alias("v"))
+            for i, (n, t) in some])))
+        return (values.where(F.col("v").isNotNull())
+                      .select("source_month", "_column", "v").distinct()
+                      .groupBy("source_month", "_column")
                       .agg(F.count(F.lit(1)).alias("distinct_values")))
+
+    counted = reduce(DataFrame.unionByName, [distinct_values(numbered[k::3]) for k in range(3) if numbered[k::3]])
+    distinct = counted.select("source_month", F.array(*map(F.lit, names))[F.col("_column")].alias("column_name"), "distinct_values")
     return (long_stats.drop("_approx_distinct")
                       .join(distinct, ["source_month", "column_name"], "left")
                       .select("source_month", "column_name", "rows", "nulls",
