@@ -8,11 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, trips, updates, zones
+from tests.rows import at, trips, updates, write_tables, zones
 from tripyard.operators import star
 from tripyard.operators.cleaning import silver_trips
 from tripyard.operators.staging import stage_trips, stage_zones
 from tripyard.plans import incremental, merge
+from tripyard.plans.model import TripModel
 from tripyard.sources import files
 from tripyard.sources.sinks import rebalanced
 from tripyard.sources.stored import StoredTable
@@ -97,6 +98,27 @@ def test_the_hashed_key_stays_out_of_the_shuffle(spark):
     assert moved.columns == fact.columns and rows_of(moved.fillna(0)) == rows_of(fact.fillna(0))
 
 
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(plan.count(f"Exchange {kind}") for kind in ("range", "hash", "round", "single", "Single", "Round"))
+
+
+def test_trips_move_once_to_be_stored_by_date(spark, tmp_out):
+    rows = [at(f"2024-01-{d:02d} 08:00:00", tip_amount=float(tip), source_month=f"2024-0{tip}") for d in (1, 2, 3) for tip in (1, 2)]
+    m = TripModel(spark, write_tables(f"{tmp_out}/in", trips(spark, *rows), zones(spark)))
+    assert shuffles(m.fact_by_time) == 1
+    assert rows_of(m.fact_by_time) == rows_of(m.fact) and m.fact.count() == 3
+
+
+def test_an_upsert_stores_its_batch_without_a_copy(spark, tmp_out, monkeypatch):
+    path = f"{tmp_out}/table"
+    StoredTable(spark, path).load(days(spark, (1, "a", D1), (2, "b", D1), (3, "c", D2)))
+    monkeypatch.setattr(incremental, "materialize", None)
+    assert incremental.upsert_partitions(spark, path, days(spark, (2, "B", D1), (4, "d", D3)), ["id"]) == 2
+    assert rows_of(StoredTable(spark, path).read()) == rows_of(days(spark, (1, "a", D1), (2, "B", D1), (3, "c", D2), (4, "d", D3)))
+    assert incremental.upsert_partitions(spark, path, days(spark, (1, "a", D1)).where("id > 1"), ["id"]) == 0
+
+
 def test_stopped_first_load_starts_anew(spark, tmp_out):
     table = StoredTable(spark, f"{tmp_out}/table")
     table.load(days(spark, (1, "a", D1)))

@@ -12,8 +12,8 @@
 * ``withdraw_file`` takes a faulty monthly file back out of the fact, and
   ``take_in_file`` brings a single one in.
 
-The batch is written once to the shared work folder before it is merged, so a
-lost executor recomputes from that copy and the upsert reads each input once.
+A batch is written once, as the partitions that it will become; the stored rows that it
+leaves in place join it there.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS, dedupe_latest, silver_trips
+from tripyard.operators.cleaning import BUSINESS_KEY, SILVER_COLUMNS, dedupe_latest, in_time_ranges, silver_trips
 from tripyard.operators.staging import stage_trips
 from tripyard.operators.star import FACT_COLUMNS, fact_trip
 from tripyard.plans.model import TripModel, discard, materialize
-from tripyard.sources.sinks import rebalanced, table_exists, write_partitioned
+from tripyard.sources.sinks import rebalanced, shuffled, table_exists, write_partitioned
 from tripyard.sources.stored import StoredTable
 
 #: What a late restatement changes of a trip.
@@ -58,7 +58,7 @@ def partition_values(df: DataFrame, partition_col: str) -> list:
 
 def upsert_partitions(spark: SparkSession, target: str | StoredTable, batch: DataFrame,
                       key: list[str], partition_col: str = "pickup_date",
-                      null_safe: bool = False) -> int:
+                      null_safe: bool = False, placed: bool = False) -> int:
     """Upsert ``batch`` into the partitioned Parquet table ``target`` (or at that path) by ``key``.
 
     For each ``partition_col`` value in the batch, the partition becomes its
@@ -66,22 +66,23 @@ def upsert_partitions(spark: SparkSession, target: str | StoredTable, batch: Dat
     partition is read or written. A key must determine its partition (true for
     trips: the pickup time is part of every trip key). A stop at any point loses
     and doubles no row: the change is then finished or dropped as a whole.
+    A ``placed`` batch has few partitions per task already and is written as it is.
     Returns the number of partitions rewritten.
     """
     table = target if isinstance(target, StoredTable) else StoredTable(spark, target, partition_col)
-    table.recover()
-    staged = materialize(spark, batch, "upsert_batch")
-    # The batch's dates become a literal partition filter, so only the touched
-    # partitions of the target are listed and read.
-    dates = partition_values(staged, partition_col)
-    if not dates:
-        return 0
-    touched = table.read(table_schema(batch, partition_col)).select(*batch.columns).where(F.col(partition_col).isin(dates))
-    keys = staged.select(partition_col, *key)
-    kept = touched.join(keys, _key_match(touched, keys, [partition_col, *key], null_safe), "left_anti")
-    n = table.replace(kept.unionByName(staged))
-    discard(staged)
-    return n
+    schema = table_schema(batch, partition_col)
+
+    def rows() -> Iterator[DataFrame]:
+        yield batch if placed else rebalanced(batch, partition_col)
+        if set(table.partitions(table.staging)) & set(table.partitions()):
+            keys = spark.read.schema(schema).parquet(table.staging).select(partition_col, *key)
+            # The batch's dates become a literal partition filter, so only the touched
+            # partitions of the target are listed and read.
+            touched = table.read(schema).select(*batch.columns).where(F.col(partition_col).isin(partition_values(keys, partition_col)))
+            kept = touched.join(keys, _key_match(touched, keys, [partition_col, *key], null_safe), "left_anti")
+            yield rebalanced(kept, partition_col)
+
+    return table.replace(rows())
 
 
 def table_schema(rows: DataFrame, partition_col: str = "pickup_date") -> T.StructType:
@@ -151,12 +152,17 @@ def restated_in_place(stored: DataFrame, restatements: DataFrame, most: int = RE
 
 def with_restatements(spark: SparkSession, fact: DataFrame, state_path: str) -> DataFrame:
     """Fact rows with all restatements received so far, also those that came before their trip."""
+    return restated(fact, StoredTable(spark, state_path).read()) if _waiting(spark, state_path) else fact
+
+
+def _waiting(spark: SparkSession, state_path: str) -> bool:
+    """True if restatements are kept there, which fact rows must meet before they are stored."""
     known = StoredTable(spark, state_path)
-    return restated(fact, known.read()) if known.exists() and known.partitions() else fact
+    return known.exists() and bool(known.partitions())
 
 
 def refresh_fact(spark: SparkSession, target: str | StoredTable, fact: DataFrame,
-                 cutoff: _dt.date | None = None) -> dict:
+                 cutoff: _dt.date | None = None, placed: bool = False) -> dict:
     """High-water-mark refresh of the stored fact ``target`` (or at that path) from a full fact build.
 
     Missing or empty target: full load. Otherwise rows with ``pickup_date`` on
@@ -164,19 +170,20 @@ def refresh_fact(spark: SparkSession, target: str | StoredTable, fact: DataFrame
     with the same ``trip_sk`` or are added. The cutoff is also applied to the
     wall-clock pickup so Catalyst pushes it to the trip scan. A refresh that was
     stopped is finished or dropped first, so starting it again gives what an
-    unbroken run gives.
+    unbroken run gives. A ``placed`` fact lies in ranges of time and is stored as it is.
     """
     table = target if isinstance(target, StoredTable) else StoredTable(spark, target)
+    placed = placed and not _waiting(spark, merge_state_path(table.path))
     fact = with_restatements(spark, fact.select(*FACT_COLUMNS), merge_state_path(table.path))
     if not table.exists() or not table.partitions():
-        table.load(fact)
+        table.load(fact, placed=placed)
         return {"mode": "full", "cutoff": None}
     table.recover()
     if cutoff is None:
         cutoff = high_water_mark(table.read())
     start = _dt.datetime.combine(cutoff, _dt.time())
     batch = fact.where((F.col("pickup_ts") >= F.lit(start)) & (F.col("pickup_date") >= F.lit(cutoff)))
-    n = upsert_partitions(spark, table, batch, ["trip_sk"], "pickup_date")
+    n = upsert_partitions(spark, table, batch, ["trip_sk"], "pickup_date", placed=placed)
     return {"mode": "upsert", "cutoff": cutoff, "partitions": n}
 
 
@@ -199,10 +206,11 @@ def refresh_by_landing(spark: SparkSession, target: str | StoredTable, trips: Da
     latest = landed.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
     if latest is None and table.exists():
         return {"mode": "none", "landed_until": mark}
-    fact = fact_trip(silver_trips(stage_trips(landed), zones))
+    fact = fact_trip(silver_trips(stage_trips(landed), zones, by_time=True))
     note = {"landed_until": latest}
     if not table.exists():
-        table.load(with_restatements(spark, fact, merge_state_path(table.path)), note)
+        state = merge_state_path(table.path)
+        table.load(with_restatements(spark, fact, state), note, placed=not _waiting(spark, state))
         return {"mode": "full", **note}
     return {"mode": "merge", "partitions": merge_copies(spark, table, fact, note), **note}
 
@@ -267,8 +275,8 @@ def incremental_fact(spark: SparkSession, tables_dir: str, target_path: str,
                      first_months_until: str = "2024-03", cutoff: _dt.date | None = None) -> DataFrame:
     """Load the fact from the files up to ``first_months_until``, then refresh it from all files."""
     first = TripModel(spark, tables_dir, F.col("source_month") <= first_months_until)
-    refresh_fact(spark, target_path, first.fact)
-    refresh_fact(spark, target_path, TripModel(spark, tables_dir).fact, cutoff)
+    refresh_fact(spark, target_path, first.fact_by_time, placed=True)
+    refresh_fact(spark, target_path, TripModel(spark, tables_dir).fact_by_time, cutoff, placed=True)
     return read_fact(spark, target_path, first.fact.schema)
 
 
@@ -306,7 +314,7 @@ def backfill_fact(spark: SparkSession, tables_dir: str, target_path: str,
         if month in done:
             continue
         refresh_fact(spark, target_path, TripModel(spark, tables_dir,
-                                                   F.col("source_month") <= month).fact)
+                                                   F.col("source_month") <= month).fact_by_time, placed=True)
         spark.createDataFrame([(month,)], "month string").write.mode("append").parquet(progress_path)
     return read_fact(spark, target_path, TripModel(spark, tables_dir).fact.schema)
 
@@ -356,7 +364,7 @@ def withdraw_month(spark: SparkSession, tables_dir: str, month: str = "2024-03")
     from tripyard.session import new_work_dir
 
     m, path = TripModel(spark, tables_dir), new_work_dir(spark, "fact_withdrawn")
-    refresh_fact(spark, path, m.fact)
+    refresh_fact(spark, path, m.fact_by_time, placed=True)
     withdraw_file(spark, path, m.raw_trips, m.stg_zones, month)
     return read_fact(spark, path, m.fact.schema)
 

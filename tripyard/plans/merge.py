@@ -133,7 +133,7 @@ def late_update_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact in full, merge the restatement feed into it, return the merged fact."""
     m = TripModel(spark, tables_dir)
     fact_path = new_work_dir(spark, "fact_merge")
-    write_partitioned(m.fact, fact_path, "pickup_date")
+    write_partitioned(m.fact_by_time, fact_path, "pickup_date", placed=True)
     merge_restatements(spark, fact_path, m.tables.updates)
     return read_fact(spark, fact_path, m.fact.schema)
 
@@ -146,7 +146,7 @@ def restated_fact_refresh(spark: SparkSession, tables_dir: str, until: str = "20
     files bring wait for them, and all stay in force through the refresh.
     """
     fact_path = new_work_dir(spark, "fact_restated")
-    refresh_fact(spark, fact_path, TripModel(spark, tables_dir, F.col("source_month") <= until).fact)
+    refresh_fact(spark, fact_path, TripModel(spark, tables_dir, F.col("source_month") <= until).fact_by_time, placed=True)
     m = TripModel(spark, tables_dir)
     merge_restatements(spark, fact_path, m.tables.updates)
     refresh_fact(spark, fact_path, m.fact, cutoff)

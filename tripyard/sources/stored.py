@@ -101,11 +101,14 @@ class StoredTable:
         table = table.where(~self._in(record["partitions"] + record.get("emptied", [])))
         return table.unionByName(reader.parquet(self.staging)) if record["partitions"] else table
 
-    def load(self, rows: DataFrame, note: dict | None = None) -> None:
-        """First load of the whole table. After a stop it counts as missing and is loaded anew."""
+    def load(self, rows: DataFrame, note: dict | None = None, placed: bool = False) -> None:
+        """First load of the whole table. After a stop it counts as missing and is loaded anew.
+
+        ``placed`` rows have few partitions per task already and are written where they are.
+        """
         number = self._last()[0] + 1
         self._write(number, "loading", {})
-        write_partitioned(rows, self.path, self.partition_col)
+        write_partitioned(rows, self.path, self.partition_col, placed=placed)
         self._write(number, "done", {"note": note or self.note()})
         self.on_step("finished")
 
@@ -163,6 +166,9 @@ class StoredTable:
         self._stage(rows, files_of, rows_per_file)
         self.on_step("staged")
         names = self.partitions(self.staging)
+        if not names and not whole and note is None:
+            files.delete(self.spark, self.staging)
+            return 0
         given = {f"{self.partition_col}={value}" for value in whole}
         emptied = [name for name in self.partitions() if name in given and name not in names]
         number = self._last()[0] + 1
