@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, trips, updates, write_tables, zones
-from tripyard.operators import star
+from tripyard.operators import quality, star
 from tripyard.operators.cleaning import silver_trips
 from tripyard.operators.staging import stage_trips, stage_zones
 from tripyard.plans import incremental, merge
@@ -119,6 +119,13 @@ def test_an_upsert_stores_its_batch_without_a_copy(spark, tmp_out, monkeypatch):
     assert incremental.upsert_partitions(spark, path, days(spark, (1, "a", D1)).where("id > 1"), ["id"]) == 0
 
 
+def test_only_values_that_may_repeat_are_compared_as_text(spark):
+    keys = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",)], "trip_sk string")
+    assert rows_of(quality.may_repeat(keys, "trip_sk")) == [("b",), ("b",), ("c",), ("c",)]
+    assert quality.may_repeat(keys, "trip_sk", most=1).count() == 5
+    assert quality.may_repeat(keys.distinct(), "trip_sk").count() == 0
+
+
 def test_stopped_first_load_starts_anew(spark, tmp_out):
     table = StoredTable(spark, f"{tmp_out}/table")
     table.load(days(spark, (1, "a", D1)))

@@ -129,13 +129,25 @@ def not_null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def may_repeat(table: DataFrame, column: str, most: int = 1000) -> DataFrame:
+    """The rows whose value may occur more than once, or all if over ``most`` values may.
+
+    Runs at once. It compares hashes, which take far less of a shuffle than long texts.
+    """
+    code = F.xxhash64(column)
+    repeated = table.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
+    codes = [r[0] for r in repeated.limit(most + 1).collect()]
+    return table if len(codes) > most else table.where(code.isin(codes))
+
+
 def repeated_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Each non-NULL tested key value occurring more than once, with its count."""
     parts = []
     for name, col in UNIQUE_TESTS:
         c = F.col(col)
         text = F.date_format(c, "yyyy-MM-dd") if col == "date_day" else c.cast("string")
-        parts.append(tables[name].where(c.isNotNull()).groupBy(text.alias("value"))
+        known = tables[name].where(c.isNotNull())
+        parts.append((may_repeat(known, col) if col == "trip_sk" else known).groupBy(text.alias("value"))
                      .agg(F.count(F.lit(1)).alias("occurrences"))
                      .where(F.col("occurrences") > 1)
                      .select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
