@@ -12,7 +12,7 @@ from tests.rows import at, trips, updates, write_tables, zones
 from tripyard.operators import quality, star
 from tripyard.operators.cleaning import silver_trips
 from tripyard.operators.staging import stage_trips, stage_zones
-from tripyard.plans import incremental, merge
+from tripyard.plans import corrections, incremental, merge
 from tripyard.plans.model import TripModel
 from tripyard.sources import files
 from tripyard.sources.sinks import rebalanced
@@ -119,6 +119,13 @@ def test_an_upsert_stores_its_batch_without_a_copy(spark, tmp_out, monkeypatch):
     assert incremental.upsert_partitions(spark, path, days(spark, (1, "a", D1)).where("id > 1"), ["id"]) == 0
 
 
+def test_charges_are_compared_and_stored_after_one_shuffle(spark, tmp_out):
+    m = TripModel(spark, write_tables(f"{tmp_out}/in", trips(spark, at("2024-01-10 08:00:00"), at("2024-01-10 08:00:00", fare_amount=11.0)), zones(spark)))
+    charges = corrections.distinct_charges(m.raw_trips, m.stg_zones)
+    assert shuffles(charges) == 1 and charges.count() == 2
+    assert shuffles(corrections.trips_by_latest_charge(charges.localCheckpoint())) == 1
+
+
 def test_only_values_that_may_repeat_are_compared_as_text(spark):
     keys = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",)], "trip_sk string")
     assert rows_of(quality.may_repeat(keys, "trip_sk")) == [("b",), ("b",), ("c",), ("c",)]

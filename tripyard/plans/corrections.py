@@ -3,8 +3,8 @@
 The fact knows a trip by its fare too, so a trip whose fare is corrected counts twice
 there. Here vendor, times and zones alone make a trip. Every distinct charge of a trip is
 kept in a table of its own, from which the trips of touched dates are made anew: so it
-doesn't matter in which order files arrive, and a trip with any number of charges is
-reduced before the shuffle.
+doesn't matter in which order files arrive. Rows are shuffled in ranges of time, which
+serves both to compare a trip's charges and to store them by date.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.cleaning import (
     BUSINESS_KEY,
     dedupe_latest,
+    in_time_ranges,
     keep_known_zones,
     known_zone_ids,
     valid_trips,
@@ -38,14 +39,14 @@ def distinct_charges(landed: DataFrame, zones: DataFrame) -> DataFrame:
     """
     valid = valid_trips(with_boundary_duration(stage_trips_with_ingestion(landed)))
     known = keep_known_zones(valid, known_zone_ids(zones))
-    latest = dedupe_latest(known.select("ingested_at", *[c for c in known.columns if c != "ingested_at"]))
+    latest = dedupe_latest(in_time_ranges(known.select("ingested_at", *[c for c in known.columns if c != "ingested_at"])))
     return with_pickup_parts(latest).withColumnsRenamed({"pu_location_id": "pu_zone_id", "do_location_id": "do_zone_id"})
 
 
 def trips_by_latest_charge(charges: DataFrame) -> DataFrame:
     """One row per trip (NULLs equal) with the values of its latest charge and the number of other ones."""
     others = [c for c in charges.columns if c not in (*TRIP_KEY, *_ORDER)]
-    trips = charges.groupBy(*TRIP_KEY).agg(F.max(F.struct(*_ORDER, *others)).alias("_latest"),
+    trips = in_time_ranges(charges).groupBy(*TRIP_KEY).agg(F.max(F.struct(*_ORDER, *others)).alias("_latest"),
                                            (F.count(F.lit(1)) - 1).alias("earlier_charges"))
     return trips.select(*TRIP_KEY, "_latest.*", "earlier_charges")
 
@@ -59,21 +60,23 @@ def take_in_charges(spark: SparkSession, path: str, landed: DataFrame, zones: Da
     charges, trips = StoredTable(spark, f"{path}/charges"), StoredTable(spark, f"{path}/trips")
     charges.recover()
     trips.recover()
-    new = materialize(spark, distinct_charges(landed, zones), "charges")
-    schema, dates = table_schema(new), partition_values(new, "pickup_date")
-    on_dates = F.col("pickup_date").isin(dates)
+    new = distinct_charges(landed, zones)
+    schema = table_schema(new)
     if charges.exists():
-        stored = charges.read(schema).select(*new.columns).where(on_dates)
+        new = materialize(spark, new, "charges")
+        dates = partition_values(new, "pickup_date")
+        stored = charges.read(schema).select(*new.columns).where(F.col("pickup_date").isin(dates))
         key = [{"pu_location_id": "pu_zone_id", "do_location_id": "do_zone_id"}.get(c, c) for c in BUSINESS_KEY]
-        charges.replace(dedupe_latest(stored.unionByName(new), key))
+        charges.replace([dedupe_latest(in_time_ranges(stored.unionByName(new)), key)])
+        discard(new)
     else:
-        charges.load(new)
+        charges.load(new, placed=True)
+        dates = partition_values(charges.read(schema), "pickup_date")
     known = charges.read(schema).select(*new.columns)
     if trips.exists():
-        trips.replace(trips_by_latest_charge(known.where(on_dates)))
+        trips.replace([trips_by_latest_charge(known.where(F.col("pickup_date").isin(dates)))])
     else:
-        trips.load(trips_by_latest_charge(known))
-    discard(new)
+        trips.load(trips_by_latest_charge(known), placed=True)
     return len(dates)
 
 
