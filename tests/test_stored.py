@@ -119,6 +119,14 @@ def test_an_upsert_stores_its_batch_without_a_copy(spark, tmp_out, monkeypatch):
     assert incremental.upsert_partitions(spark, path, days(spark, (1, "a", D1)).where("id > 1"), ["id"]) == 0
 
 
+def test_landed_trips_meet_stored_ones_in_one_shuffle(spark, tmp_out, monkeypatch):
+    landed, lookup, path, seen = landings(spark), stage_zones(zones(spark)), f"{tmp_out}/fact", []
+    incremental.refresh_by_landing(spark, path, landed, lookup, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))
+    monkeypatch.setattr(StoredTable, "replace", lambda self, rows, *rest: seen.extend(map(shuffles, rows)))
+    incremental.refresh_by_landing(spark, path, landed, lookup)
+    assert seen == [1]
+
+
 def test_charges_are_compared_and_stored_after_one_shuffle(spark, tmp_out):
     m = TripModel(spark, write_tables(f"{tmp_out}/in", trips(spark, at("2024-01-10 08:00:00"), at("2024-01-10 08:00:00", fare_amount=11.0)), zones(spark)))
     charges = corrections.distinct_charges(m.raw_trips, m.stg_zones)

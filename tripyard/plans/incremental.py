@@ -220,8 +220,10 @@ def merge_copies(spark: SparkSession, table: StoredTable, fact: DataFrame, note:
     new = materialize(spark, fact, "landed_trips")
     dates = partition_values(new, "pickup_date")
     stored = table.read(table_schema(new)).select(*FACT_COLUMNS).where(F.col("pickup_date").isin(dates))
-    merged = dedupe_latest(stored.unionByName(new), ["trip_sk", "pickup_date"])
-    n = table.replace(with_restatements(spark, merged, merge_state_path(table.path)), note)
+    # The key holds both times, so naming them changes no group and spares a second shuffle.
+    merged = dedupe_latest(shuffled(stored.unionByName(new), in_time_ranges), ["trip_sk", "pickup_date", "pickup_ts", "dropoff_ts"])
+    state = merge_state_path(table.path)
+    n = table.replace(with_restatements(spark, merged, state) if _waiting(spark, state) else [merged], note)
     discard(new)
     return n
 
