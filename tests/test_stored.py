@@ -134,6 +134,12 @@ def test_charges_are_compared_and_stored_after_one_shuffle(spark, tmp_out):
     assert shuffles(corrections.trips_by_latest_charge(charges.localCheckpoint())) == 1
 
 
+def test_facts_are_compared_without_shuffling_their_hashed_keys(spark):
+    fact = star.fact_trip(silver_trips(stage_trips(trips(spark, at("2024-01-10 08:00:00"))), stage_zones(zones(spark)))).localCheckpoint()
+    drift = incremental.fact_drift(fact, fact)
+    assert shuffles(drift) == 1 and "Join" not in drift._jdf.queryExecution().executedPlan().toString() and not drift.collect()
+
+
 def test_only_values_that_may_repeat_are_compared_as_text(spark):
     keys = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",)], "trip_sk string")
     assert rows_of(quality.may_repeat(keys, "trip_sk")) == [("b",), ("b",), ("c",), ("c",)]

@@ -325,13 +325,14 @@ def fact_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     """Trips missing from, extra in, or different in the incremental fact versus a full build.
 
     ``status`` is 'missing' (full only), 'extra' (incremental only) or
-    'changed' (some column differs, NULLs equal). One full outer join on
-    ``trip_sk``.
+    'changed' (some column differs, NULLs equal). Both facts are shuffled
+    together, without their hashed keys.
     """
     cols = [c for c in FACT_COLUMNS if c != "trip_sk"]
-    a = incremental.select("trip_sk", F.struct(*cols).alias("a"))
-    b = full.select("trip_sk", F.struct(*cols).alias("b"))
-    j = a.join(b, "trip_sk", "full_outer")
+    both = incremental.select(*FACT_COLUMNS, F.lit(False).alias("_full")).unionByName(full.select(*FACT_COLUMNS, F.lit(True).alias("_full")))
+    row = F.struct(*cols)
+    j = shuffled(both, in_time_ranges).groupBy("trip_sk", "pickup_ts", "dropoff_ts").agg(
+        F.max(F.when(~F.col("_full"), row)).alias("a"), F.max(F.when(F.col("_full"), row)).alias("b"))
     same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols])
     status = (F.when(F.col("a").isNull(), "missing").when(F.col("b").isNull(), "extra")
                .when(~same, "changed"))
