@@ -217,3 +217,18 @@ def test_restatements_wait_for_their_trip(spark, tmp_out, before):
     status = {r.update_id: (r.status, r.tip_amount, r.passenger_count) for r in merge.restatement_status(spark, path).collect()}
     assert status == {1: ("applied", 7.0, None), 2: ("superseded", 7.0, None), 3: ("waiting", None, None)}
     assert sorted(r.tip_amount for r in incremental.read_fact(spark, path).collect()) == [2.0, 7.0]
+
+
+def test_stored_rows_are_not_sorted_by_partition_first(spark, tmp_out):
+    """A task that changes many stored trips would spill that sort."""
+    table = StoredTable(spark, f"{tmp_out}/table")
+    written = spark._jsparkSession.sharedState().statusStore()
+    seen = written.executionsCount()
+    table.load(days(spark, (1, "a", D1), (2, "b", D2), (3, "c", D1)), placed=True)
+    table.replace([days(spark, (4, "d", D1)), days(spark, (5, "e", D2), (6, "f", D3))])
+    runs = written.executionsList(int(seen), 1000)
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    plans = [plan for plan in plans if "WriteFiles" in plan and "value" in plan]
+    assert len(plans) >= 3 and not any("Sort" in plan for plan in plans)
+    assert rows_of(table.read()) == [(4, "d", D1), (5, "e", D2), (6, "f", D3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.sources import files
-from tripyard.sources.sinks import CODEC, shuffled, write_partitioned
+from tripyard.sources.sinks import CODEC, shuffled, unsorted_writes, write_partitioned
 
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
@@ -120,8 +120,9 @@ class StoredTable:
         """Writes the new partitions beside the table; with ``files_of``, each as that many files at least, of limited length."""
         if not isinstance(rows, DataFrame):
             for i, part in enumerate(rows):
-                (part.write.mode("append" if i else "overwrite").partitionBy(self.partition_col).option("compression", CODEC)
-                     .option("partitionOverwriteMode", "static").parquet(self.staging))
+                with unsorted_writes(part):
+                    (part.write.mode("append" if i else "overwrite").partitionBy(self.partition_col).option("compression", CODEC)
+                         .option("partitionOverwriteMode", "static").parquet(self.staging))
             return None
         if files_of is None:
             return write_partitioned(rows, self.staging, self.partition_col)
